@@ -12,8 +12,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.operators import graph, intervals, occupancy, quality, reports, spells, staging, stays
+from pyspark.sql import functions as F
+
+from nightledger.operators import graph, intervals, merges, occupancy, quality, reports, spells, staging, stays
+from nightledger.plans import build
 from nightledger.plans.relations import Relations
+from nightledger.session import new_work_dir
+from nightledger.sources import exports
+from nightledger.sources.publish import TableStore
+from nightledger.sources.tables import ENTITY_TABLES, read_export_lines
 
 # Parameters of the parameterised jobs.
 RETENTION_AS_OF = dt.date(2029, 7, 1)
@@ -294,9 +301,10 @@ def run_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tenancy_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged stays that cannot be trusted, with the first failing reason."""
+    """Staged stays that cannot be trusted, written with their reasons to a quarantine table."""
     r = _r(spark, tables_dir)
-    return stays.tenancy_quarantine(r.tenancies, r.rooms)
+    store = TableStore.fresh(spark, "quarantine")
+    return build.publish_quarantine(store, stays.tenancy_quarantine(r.tenancies, r.rooms))
 
 
 # Stays and tenants -----------------------------------------------------------
@@ -360,3 +368,124 @@ def tenant_property_components(spark: SparkSession, tables_dir: str) -> DataFram
     r = _r(spark, tables_dir)
     edges = graph.tenant_property_edges(r.tenant_stays, stays.room_properties(r.rooms))
     return graph.connected_components(edges)
+
+
+# Publishing ------------------------------------------------------------------
+
+def _store_with_raw(spark: SparkSession, tables_dir: str, label: str) -> TableStore:
+    store = TableStore.fresh(spark, label)
+    build.adopt_raw_tables(store, tables_dir)
+    return store
+
+
+def monthly_occupancy_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the mart from the raw tables and publish it, month-partitioned; return the stored table."""
+    r = _r(spark, tables_dir)
+    store = TableStore.fresh(spark, "mart")
+    staging.publish_staging_views(r.properties, r.rooms, r.tenancies)
+    return build.publish_mart(store, build.build_mart(r))
+
+
+def apply_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the mart, then expire month partitions older than 3650 days at 2029-07-01."""
+    r = _r(spark, tables_dir)
+    store = TableStore.fresh(spark, "retention")
+    build.publish_mart(store, build.build_mart(r))
+    return build.apply_retention(store, RETENTION_AS_OF, RETENTION_PARTITION_DAYS)
+
+
+def backfill_mart_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the 2024 mart months one partition at a time, resumably."""
+    r = _r(spark, tables_dir)
+    store = TableStore.fresh(spark, "backfill")
+    progress = f"{store.location}/_backfill_progress"
+    return build.backfill_months(store, r, BACKFILL_FROM, BACKFILL_TO, progress)
+
+
+def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the export batch into the raw tables and refresh only the changed mart months."""
+    store = _store_with_raw(spark, tables_dir, "incremental")
+    return build.incremental_refresh(store, read_export_lines(spark, tables_dir))
+
+
+def load_raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict all-or-nothing load of the export batch into the raw tables."""
+    store = _store_with_raw(spark, tables_dir, "load")
+    return build.load_raw_exports(store, read_export_lines(spark, tables_dir))
+
+
+def _merge_job(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
+    store = _store_with_raw(spark, tables_dir, f"merge_{entity}")
+    build.merge_batch(store, read_export_lines(spark, tables_dir), [entity])
+    return store.read(ENTITY_TABLES[entity])
+
+
+def merge_property_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert exported property versions into the raw properties table."""
+    return _merge_job(spark, tables_dir, "properties")
+
+
+def merge_room_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert exported room versions into the raw rooms table."""
+    return _merge_job(spark, tables_dir, "rooms")
+
+
+def merge_tenancy_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert exported stay versions into the raw tenancies table."""
+    return _merge_job(spark, tables_dir, "tenancies")
+
+
+def build_and_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage, publish the mart, then evaluate and report all 22 checks."""
+    r = _r(spark, tables_dir)
+    store = TableStore.fresh(spark, "build")
+    return build.build_and_check(store, r)
+
+
+# Export lines ----------------------------------------------------------------
+
+def export_contract_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines that must make a strict load fail, with the first reason."""
+    return exports.contract_violations(read_export_lines(spark, tables_dir))
+
+
+def parse_property_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid property export lines as raw property records."""
+    return exports.parse_entity_lines(read_export_lines(spark, tables_dir), "properties")
+
+
+def parse_room_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid room export lines as raw room records."""
+    return exports.parse_entity_lines(read_export_lines(spark, tables_dir), "rooms")
+
+
+def parse_tenancy_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid stay export lines as raw tenancy records."""
+    return exports.parse_entity_lines(read_export_lines(spark, tables_dir), "tenancies")
+
+
+def export_key_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys seen in export objects per entity, with counts and whether the schema knows them."""
+    return exports.export_key_drift(read_export_lines(spark, tables_dir))
+
+
+def export_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, lines and landing times per entity and export day."""
+    return exports.export_arrival_report(read_export_lines(spark, tables_dir))
+
+
+def stale_export_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export records older than the stored version of the same document."""
+    r = _r(spark, tables_dir)
+    records = build.batch_records(read_export_lines(spark, tables_dir))
+    stored = {"properties": r.raw_properties, "rooms": r.raw_rooms, "tenancies": r.raw_tenancies}
+    return merges.stale_export_versions(stored, records)
+
+
+def property_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity intervals of property names and cities from stored and exported versions."""
+    r = _r(spark, tables_dir)
+    batch = exports.parse_entity_lines(read_export_lines(spark, tables_dir), "properties")
+    exported = staging.stage_properties(batch.drop("file_name", "line_no"))
+    versions = r.properties.unionByName(exported)
+    return merges.property_attribute_history(versions)
