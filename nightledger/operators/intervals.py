@@ -202,3 +202,90 @@ def room_day_status(matched: DataFrame) -> DataFrame:
     return matched.groupBy(*ROOM_DAY_KEYS).agg(
         (F.count_if(F.col("check_in_date").isNotNull()) > 0).alias("is_occupied")
     )
+
+
+# Reference SQL (DuckDB dialect) for the interval jobs. ``INTERVAL_RELATIONS_SQL``
+# extends the staged relations with the windows, inventory, stays and day-grain
+# room-days; each job's SQL selects from them.
+def interval_relations_sql(**raw_sources: str) -> str:
+    """Staged relations plus windows, inventory, stays, day grain and the mart, as CTEs."""
+    from nightledger.operators.staging import staged_relations_sql
+
+    return f"""{staged_relations_sql(**raw_sources)},
+windows AS (
+    SELECT property_id, property_name, city, lease_start_date,
+           CASE WHEN deleted_at IS NULL THEN lease_end_date
+                ELSE least(lease_end_date, CAST(deleted_at AS DATE) - 1) END AS last_available_date
+    FROM stg_properties
+    WHERE lease_start_date IS NOT NULL AND lease_end_date IS NOT NULL
+),
+inventory AS (
+    SELECT w.property_id, w.property_name, w.city, w.lease_start_date, w.last_available_date,
+           r.room_id, r.deleted_at AS room_deleted_at, r.room_type
+    FROM windows w JOIN stg_rooms r ON w.property_id = r.property_id
+),
+room_spans AS (
+    SELECT property_id, property_name, city, room_id, room_type, lease_start_date AS first_day,
+           CASE WHEN room_deleted_at IS NULL THEN last_available_date
+                ELSE least(last_available_date, CAST(room_deleted_at AS DATE) - 1) END AS last_day
+    FROM inventory
+),
+room_day_rows AS (
+    SELECT CAST(d AS DATE) AS calendar_date, property_id, property_name, city, room_id, room_type
+    FROM room_spans, generate_series(CAST(first_day AS TIMESTAMP), CAST(last_day AS TIMESTAMP), INTERVAL 1 DAY) t(d)
+    WHERE first_day <= last_day
+),
+stays AS (
+    SELECT DISTINCT room_id, check_in_date, check_out_date FROM stg_tenancies
+    WHERE status = 'active' AND check_in_date IS NOT NULL AND check_out_date IS NOT NULL
+      AND check_out_date > check_in_date
+),
+tenant_stays AS (
+    SELECT DISTINCT tenancy_id, tenant_id, room_id, check_in_date, check_out_date FROM stg_tenancies
+    WHERE status = 'active' AND check_in_date IS NOT NULL AND check_out_date IS NOT NULL
+      AND check_out_date > check_in_date
+),
+matched AS (
+    SELECT d.calendar_date, d.property_id, d.property_name, d.city, d.room_id, s.check_in_date, s.check_out_date
+    FROM room_day_rows d LEFT JOIN stays s
+      ON d.room_id = s.room_id AND d.calendar_date >= s.check_in_date AND d.calendar_date < s.check_out_date
+),
+day_status AS (
+    SELECT calendar_date, property_id, property_name, city, room_id,
+           bool_or(check_in_date IS NOT NULL) AS is_occupied
+    FROM matched GROUP BY ALL
+),
+mart AS (
+    SELECT CAST(date_trunc('month', calendar_date) AS DATE) AS month, property_id, property_name, city,
+           CAST(count(*) AS BIGINT) AS available_room_nights,
+           CAST(count(*) FILTER (WHERE is_occupied) AS BIGINT) AS occupied_room_nights,
+           CAST(count(*) FILTER (WHERE NOT is_occupied) AS BIGINT) AS vacant_room_nights,
+           CAST(count(*) FILTER (WHERE is_occupied) AS DOUBLE) / count(*) AS occupancy_rate
+    FROM day_status GROUP BY ALL
+)"""
+
+
+INTERVAL_RELATIONS_SQL = interval_relations_sql()
+
+AVAILABILITY_WINDOWS_SQL = f"WITH {INTERVAL_RELATIONS_SQL} SELECT * FROM windows"
+ACTIVE_STAYS_SQL = f"WITH {INTERVAL_RELATIONS_SQL} SELECT * FROM stays"
+ROOM_INVENTORY_SQL = f"""WITH {INTERVAL_RELATIONS_SQL}
+SELECT property_id, property_name, city, lease_start_date, last_available_date, room_id, room_deleted_at
+FROM inventory"""
+DATE_BOUNDS_SQL = f"""WITH {INTERVAL_RELATIONS_SQL}
+SELECT min(lease_start_date) AS min_date, max(last_available_date) AS max_date
+FROM windows WHERE last_available_date >= lease_start_date"""
+DATE_SPINE_SQL = f"""WITH {INTERVAL_RELATIONS_SQL},
+bounds AS (SELECT min(lease_start_date) AS min_date, max(last_available_date) AS max_date
+           FROM windows WHERE last_available_date >= lease_start_date)
+SELECT CAST(d AS DATE) AS calendar_date
+FROM bounds, generate_series(CAST(min_date AS TIMESTAMP), CAST(max_date AS TIMESTAMP), INTERVAL 1 DAY) t(d)
+WHERE min_date IS NOT NULL"""
+EXPECTED_MONTH_BOUNDS_SQL = f"""WITH {INTERVAL_RELATIONS_SQL}
+SELECT CAST(date_trunc('month', min(lease_start_date)) AS DATE) AS expected_min_month,
+       CAST(date_trunc('month', max(last_available_date)) AS DATE) AS expected_max_month
+FROM windows"""
+AVAILABLE_ROOM_DAYS_SQL = f"""WITH {INTERVAL_RELATIONS_SQL}
+SELECT calendar_date, property_id, property_name, city, room_id FROM room_day_rows"""
+MATCH_STAYS_SQL = f"WITH {INTERVAL_RELATIONS_SQL} SELECT * FROM matched"
+ROOM_DAY_STATUS_SQL = f"WITH {INTERVAL_RELATIONS_SQL} SELECT * FROM day_status"

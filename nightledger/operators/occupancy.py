@@ -280,52 +280,94 @@ def distinct_tenants_by_property_month(inventory: DataFrame, tenant_stay_rows: D
     )
 
 
-# Reference SQL (DuckDB dialect) for the mart, written literally at day grain:
-# expand rooms into available days, flag days covered by an active stay, count
-# per month. The tests hold the room-month mask plan above against it.
-def _mart_sql() -> str:
-    from nightledger.operators.staging import STAGED_RELATIONS_SQL
-
-    return f"""
-WITH {STAGED_RELATIONS_SQL},
-windows AS (
-    SELECT property_id, property_name, city, lease_start_date,
-           CASE WHEN deleted_at IS NULL THEN lease_end_date
-                ELSE least(lease_end_date, CAST(deleted_at AS DATE) - 1) END AS last_available_date
-    FROM stg_properties
-    WHERE lease_start_date IS NOT NULL AND lease_end_date IS NOT NULL
-),
-room_spans AS (
-    SELECT w.property_id, w.property_name, w.city, r.room_id, w.lease_start_date AS first_day,
-           CASE WHEN r.deleted_at IS NULL THEN w.last_available_date
-                ELSE least(w.last_available_date, CAST(r.deleted_at AS DATE) - 1) END AS last_day
-    FROM windows w JOIN stg_rooms r ON w.property_id = r.property_id
-),
-room_days AS (
-    SELECT DISTINCT CAST(d AS DATE) AS calendar_date, property_id, property_name, city, room_id
-    FROM room_spans, generate_series(CAST(first_day AS TIMESTAMP), CAST(last_day AS TIMESTAMP), INTERVAL 1 DAY) t(d)
-    WHERE first_day <= last_day
+# Reference SQL (DuckDB dialect), written literally at day grain over the
+# relations of ``intervals.INTERVAL_RELATIONS_SQL``. The tests hold the
+# room-month mask plans above against these.
+def _sql(body: str, **raw_sources: str) -> str:
+    from nightledger.operators.intervals import interval_relations_sql
+
+    return f"WITH {interval_relations_sql(**raw_sources)}{body}"
+
+
+_SAME_GROUP = (
+    "{a}.property_id = {b}.property_id AND {a}.property_name IS NOT DISTINCT FROM {b}.property_name "
+    "AND {a}.city IS NOT DISTINCT FROM {b}.city"
+)
+
+MONTHLY_OCCUPANCY_MART_SQL = _sql(" SELECT * FROM mart")
+
+ROOM_MONTH_OCCUPANCY_SQL = _sql("""
+SELECT CAST(date_trunc('month', calendar_date) AS DATE) AS month, property_id, property_name, city, room_id,
+       CAST(count(*) AS BIGINT) AS available_room_nights,
+       CAST(count(*) FILTER (WHERE is_occupied) AS BIGINT) AS occupied_room_nights
+FROM day_status GROUP BY ALL""")
+
+OCCUPANCY_BY_ROOM_TYPE_SQL = _sql(r""",
+typed_days AS (
+    SELECT DISTINCT calendar_date, property_id, property_name, city, room_id,
+           lower(regexp_replace(room_type, '^\s+|\s+$', '', 'g')) AS room_type
+    FROM room_day_rows
 ),
-stays AS (
-    SELECT DISTINCT room_id, check_in_date, check_out_date FROM stg_tenancies
-    WHERE status = 'active' AND check_in_date IS NOT NULL AND check_out_date IS NOT NULL
-      AND check_out_date > check_in_date
+occupied_days AS (
+    SELECT DISTINCT d.calendar_date, d.room_id
+    FROM (SELECT DISTINCT calendar_date, room_id FROM room_day_rows) d
+    JOIN stays s ON d.room_id = s.room_id AND d.calendar_date >= s.check_in_date AND d.calendar_date < s.check_out_date
+)
+SELECT CAST(date_trunc('month', t.calendar_date) AS DATE) AS month, t.property_id, t.property_name, t.city, t.room_type,
+       CAST(count(*) AS BIGINT) AS available_room_nights,
+       CAST(count(o.room_id) AS BIGINT) AS occupied_room_nights,
+       CAST(count(o.room_id) AS DOUBLE) / count(*) AS occupancy_rate
+FROM typed_days t LEFT JOIN occupied_days o ON t.calendar_date = o.calendar_date AND t.room_id = o.room_id
+GROUP BY ALL""")
+
+MONTH_END_SNAPSHOT_SQL = _sql(f"""
+SELECT m.month, m.property_id, m.property_name, m.city,
+       CAST(count(DISTINCT d.room_id) AS BIGINT) AS rooms_available,
+       CAST(count(DISTINCT d.room_id) FILTER (WHERE d.is_occupied) AS BIGINT) AS rooms_occupied
+FROM mart m LEFT JOIN day_status d
+  ON {_SAME_GROUP.format(a='d', b='m')} AND d.calendar_date = last_day(m.month)
+GROUP BY ALL""")
+
+RECONCILE_MART_TO_STAYS_SQL = _sql(f""",
+stay_rows AS (
+    SELECT DISTINCT calendar_date, property_id, property_name, city, room_id, check_in_date, check_out_date
+    FROM matched WHERE check_in_date IS NOT NULL
 ),
-status AS (
-    SELECT d.calendar_date, d.property_id, d.property_name, d.city, d.room_id,
-           bool_or(s.room_id IS NOT NULL) AS is_occupied
-    FROM room_days d LEFT JOIN stays s
-      ON d.room_id = s.room_id AND d.calendar_date >= s.check_in_date AND d.calendar_date < s.check_out_date
+per_month AS (
+    SELECT CAST(date_trunc('month', calendar_date) AS DATE) AS month, property_id, property_name, city,
+           count(*) AS stay_nights
+    FROM stay_rows GROUP BY ALL
+)
+SELECT m.month, m.property_id, m.property_name, m.city, m.occupied_room_nights,
+       CAST(coalesce(p.stay_nights, 0) AS BIGINT) AS stay_nights,
+       CAST(coalesce(p.stay_nights, 0) - m.occupied_room_nights AS BIGINT) AS overlap_excess
+FROM mart m LEFT JOIN per_month p ON m.month = p.month AND {_SAME_GROUP.format(a='m', b='p')}""")
+
+STAYS_OUTSIDE_AVAILABILITY_SQL = _sql(""",
+available_dates AS (SELECT DISTINCT room_id, calendar_date FROM room_day_rows),
+s AS (SELECT * FROM stays WHERE room_id IS NOT NULL),
+inside AS (
+    SELECT s.room_id, s.check_in_date, s.check_out_date, count(*) AS n
+    FROM s JOIN available_dates a
+      ON a.room_id = s.room_id AND a.calendar_date >= s.check_in_date AND a.calendar_date < s.check_out_date
     GROUP BY ALL
 )
-SELECT CAST(date_trunc('month', calendar_date) AS DATE) AS month, property_id, property_name, city,
-       CAST(count(*) AS BIGINT) AS available_room_nights,
-       CAST(count(*) FILTER (WHERE is_occupied) AS BIGINT) AS occupied_room_nights,
-       CAST(count(*) FILTER (WHERE NOT is_occupied) AS BIGINT) AS vacant_room_nights,
-       CAST(count(*) FILTER (WHERE is_occupied) AS DOUBLE) / count(*) AS occupancy_rate
-FROM status
-GROUP BY ALL
-"""
-
-
-MONTHLY_OCCUPANCY_MART_SQL = _mart_sql()
+SELECT s.room_id, s.check_in_date, s.check_out_date,
+       CAST(s.check_out_date - s.check_in_date AS BIGINT) AS stay_nights,
+       CAST(coalesce(i.n, 0) AS BIGINT) AS available_nights,
+       CAST((s.check_out_date - s.check_in_date) - coalesce(i.n, 0) AS BIGINT) AS outside_nights
+FROM s LEFT JOIN inside i
+  ON s.room_id = i.room_id AND s.check_in_date = i.check_in_date AND s.check_out_date = i.check_out_date
+WHERE (s.check_out_date - s.check_in_date) - coalesce(i.n, 0) > 0""")
+
+DISTINCT_TENANTS_BY_PROPERTY_MONTH_SQL = _sql(f""",
+covering AS (
+    SELECT DISTINCT CAST(date_trunc('month', d.calendar_date) AS DATE) AS month,
+           d.property_id, d.property_name, d.city, t.tenant_id
+    FROM room_day_rows d JOIN tenant_stays t
+      ON d.room_id = t.room_id AND d.calendar_date >= t.check_in_date AND d.calendar_date < t.check_out_date
+    WHERE t.tenant_id IS NOT NULL
+),
+counted AS (SELECT month, property_id, property_name, city, count(*) AS tenants FROM covering GROUP BY ALL)
+SELECT m.month, m.property_id, m.property_name, m.city, CAST(coalesce(c.tenants, 0) AS BIGINT) AS tenants
+FROM mart m LEFT JOIN counted c ON m.month = c.month AND {_SAME_GROUP.format(a='m', b='c')}""")

@@ -272,3 +272,104 @@ def run_checks(staged: dict[str, DataFrame], mart: DataFrame, expected_bounds: D
         .withColumn("passed", F.col("failures") == 0)
         .orderBy(order)
     )
+
+
+# Reference SQL (DuckDB dialect) for the checks, over the relations of
+# ``intervals.INTERVAL_RELATIONS_SQL``; the tests compare the jobs with it.
+def _sql(body: str) -> str:
+    from nightledger.operators.intervals import INTERVAL_RELATIONS_SQL
+
+    return f"WITH {INTERVAL_RELATIONS_SQL}{body}"
+
+
+_CHECK_COUNTS = """,
+expected AS (
+    SELECT CAST(date_trunc('month', min(lease_start_date)) AS DATE) AS expected_min_month,
+           CAST(date_trunc('month', max(last_available_date)) AS DATE) AS expected_max_month FROM windows
+),
+actual AS (SELECT min(month) AS actual_min_month, max(month) AS actual_max_month FROM mart),
+coverage AS (
+    SELECT * FROM expected, actual
+    WHERE coalesce(actual_min_month <> expected_min_month OR actual_max_month <> expected_max_month, false)
+),
+counts(check_name, failures, pos) AS (
+    SELECT 'not_null_stg_properties_property_id', count(*) FILTER (WHERE property_id IS NULL), 1 FROM stg_properties
+    UNION ALL SELECT 'not_null_stg_properties_lease_start_date', count(*) FILTER (WHERE lease_start_date IS NULL), 2 FROM stg_properties
+    UNION ALL SELECT 'not_null_stg_properties_lease_end_date', count(*) FILTER (WHERE lease_end_date IS NULL), 3 FROM stg_properties
+    UNION ALL SELECT 'unique_stg_properties_property_id', count(*), 4 FROM
+        (SELECT property_id FROM stg_properties WHERE property_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+    UNION ALL SELECT 'not_null_stg_rooms_room_id', count(*) FILTER (WHERE room_id IS NULL), 5 FROM stg_rooms
+    UNION ALL SELECT 'unique_stg_rooms_room_id', count(*), 6 FROM
+        (SELECT room_id FROM stg_rooms WHERE room_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+    UNION ALL SELECT 'not_null_stg_rooms_property_id', count(*) FILTER (WHERE property_id IS NULL), 7 FROM stg_rooms
+    UNION ALL SELECT 'relationships_stg_rooms_property_id', count(*), 8 FROM stg_rooms r
+        WHERE r.property_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_properties p WHERE p.property_id = r.property_id)
+    UNION ALL SELECT 'not_null_stg_tenancies_tenancy_id', count(*) FILTER (WHERE tenancy_id IS NULL), 9 FROM stg_tenancies
+    UNION ALL SELECT 'unique_stg_tenancies_tenancy_id', count(*), 10 FROM
+        (SELECT tenancy_id FROM stg_tenancies WHERE tenancy_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+    UNION ALL SELECT 'not_null_stg_tenancies_room_id', count(*) FILTER (WHERE room_id IS NULL), 11 FROM stg_tenancies
+    UNION ALL SELECT 'relationships_stg_tenancies_room_id', count(*), 12 FROM stg_tenancies t
+        WHERE t.room_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_rooms r WHERE r.room_id = t.room_id)
+    UNION ALL SELECT 'not_null_stg_tenancies_status', count(*) FILTER (WHERE status IS NULL), 13 FROM stg_tenancies
+    UNION ALL SELECT 'accepted_values_stg_tenancies_status', count(DISTINCT status), 14 FROM stg_tenancies
+        WHERE status IS NOT NULL AND status NOT IN ('active', 'cancelled')
+    UNION ALL SELECT 'not_null_mart_month', count(*) FILTER (WHERE month IS NULL), 15 FROM mart
+    UNION ALL SELECT 'not_null_mart_property_id', count(*) FILTER (WHERE property_id IS NULL), 16 FROM mart
+    UNION ALL SELECT 'not_null_mart_available_room_nights', count(*) FILTER (WHERE available_room_nights IS NULL), 17 FROM mart
+    UNION ALL SELECT 'not_null_mart_occupied_room_nights', count(*) FILTER (WHERE occupied_room_nights IS NULL), 18 FROM mart
+    UNION ALL SELECT 'not_null_mart_occupancy_rate', count(*) FILTER (WHERE occupancy_rate IS NULL), 19 FROM mart
+    UNION ALL SELECT 'assert_occupancy_rate_in_range', count(*) FILTER (WHERE occupancy_rate < 0 OR occupancy_rate > 1), 20 FROM mart
+    UNION ALL SELECT 'assert_occupied_not_greater_than_available',
+        count(*) FILTER (WHERE occupied_room_nights > available_room_nights), 21 FROM mart
+    UNION ALL SELECT 'assert_mart_covers_availability_period', CASE WHEN count(*) > 0 THEN 1 ELSE 0 END, 22 FROM coverage
+)"""
+
+RUN_CHECKS_SQL = _sql(_CHECK_COUNTS + """
+SELECT check_name, CAST(coalesce(failures, 0) AS BIGINT) AS failures, coalesce(failures, 0) = 0 AS passed
+FROM counts ORDER BY pos""")
+
+NULL_REQUIRED_FIELDS_SQL = _sql("""
+SELECT 'not_null_stg_properties_property_id' AS check_name, property_id AS record_id FROM stg_properties WHERE property_id IS NULL
+UNION ALL SELECT 'not_null_stg_properties_lease_start_date', property_id FROM stg_properties WHERE lease_start_date IS NULL
+UNION ALL SELECT 'not_null_stg_properties_lease_end_date', property_id FROM stg_properties WHERE lease_end_date IS NULL
+UNION ALL SELECT 'not_null_stg_rooms_room_id', room_id FROM stg_rooms WHERE room_id IS NULL
+UNION ALL SELECT 'not_null_stg_rooms_property_id', room_id FROM stg_rooms WHERE property_id IS NULL
+UNION ALL SELECT 'not_null_stg_tenancies_tenancy_id', tenancy_id FROM stg_tenancies WHERE tenancy_id IS NULL
+UNION ALL SELECT 'not_null_stg_tenancies_room_id', tenancy_id FROM stg_tenancies WHERE room_id IS NULL
+UNION ALL SELECT 'not_null_stg_tenancies_status', tenancy_id FROM stg_tenancies WHERE status IS NULL""")
+
+DUPLICATE_KEYS_SQL = _sql("""
+SELECT 'stg_properties' AS relation, property_id AS key_value, count(*) AS n_records FROM stg_properties
+    WHERE property_id IS NOT NULL GROUP BY property_id HAVING count(*) > 1
+UNION ALL SELECT 'stg_rooms', room_id, count(*) FROM stg_rooms WHERE room_id IS NOT NULL GROUP BY room_id HAVING count(*) > 1
+UNION ALL SELECT 'stg_tenancies', tenancy_id, count(*) FROM stg_tenancies
+    WHERE tenancy_id IS NOT NULL GROUP BY tenancy_id HAVING count(*) > 1""")
+
+ORPHAN_REFERENCES_SQL = _sql("""
+SELECT 'stg_rooms' AS relation, room_id AS record_id, property_id AS missing_key FROM stg_rooms r
+    WHERE property_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_properties p WHERE p.property_id = r.property_id)
+UNION ALL SELECT 'stg_tenancies', tenancy_id, room_id FROM stg_tenancies t
+    WHERE room_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_rooms r WHERE r.room_id = t.room_id)""")
+
+UNEXPECTED_STATUS_VALUES_SQL = _sql("""
+SELECT status, count(*) AS n_records FROM stg_tenancies
+WHERE status IS NOT NULL AND status NOT IN ('active', 'cancelled') GROUP BY status""")
+
+RATE_OUT_OF_RANGE_SQL = _sql(" SELECT * FROM mart WHERE occupancy_rate < 0 OR occupancy_rate > 1")
+OCCUPIED_EXCEEDS_AVAILABLE_SQL = _sql(" SELECT * FROM mart WHERE occupied_room_nights > available_room_nights")
+PERIOD_COVERAGE_SQL = _sql(_CHECK_COUNTS + " SELECT * FROM coverage")
+ACCOUNTING_IDENTITY_SQL = _sql("""
+SELECT month, property_id, property_name, available_room_nights, occupied_room_nights, vacant_room_nights,
+       occupancy_rate, available_room_nights - occupied_room_nights - vacant_room_nights AS balance
+FROM mart
+WHERE coalesce(available_room_nights <> occupied_room_nights + vacant_room_nights
+               OR occupancy_rate < 0 OR occupancy_rate > 1, false)
+ORDER BY month, property_id""")
+MART_NULL_FIELDS_SQL = _sql("""
+SELECT c.column_name, m.month, m.property_id
+FROM mart m, (VALUES ('month'), ('property_id'), ('available_room_nights'), ('occupied_room_nights'),
+                     ('occupancy_rate')) c(column_name)
+WHERE (c.column_name = 'month' AND m.month IS NULL) OR (c.column_name = 'property_id' AND m.property_id IS NULL)
+   OR (c.column_name = 'available_room_nights' AND m.available_room_nights IS NULL)
+   OR (c.column_name = 'occupied_room_nights' AND m.occupied_room_nights IS NULL)
+   OR (c.column_name = 'occupancy_rate' AND m.occupancy_rate IS NULL)""")

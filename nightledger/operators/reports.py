@@ -166,3 +166,78 @@ def source_freshness(staged: dict[str, DataFrame], as_of: str, max_age_hours: fl
             ).withColumn("fresh", F.coalesce(F.col("age_hours") <= max_age_hours, F.lit(False)))
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# Reference SQL (DuckDB dialect) over the day-grain mart of
+# ``intervals.INTERVAL_RELATIONS_SQL``; the tests compare the jobs with it.
+def _sql(body: str) -> str:
+    from nightledger.operators.intervals import INTERVAL_RELATIONS_SQL
+
+    return f"WITH {INTERVAL_RELATIONS_SQL}{body}"
+
+
+_SAME_GROUP = (
+    "{a}.property_id = {b}.property_id AND {a}.property_name IS NOT DISTINCT FROM {b}.property_name "
+    "AND {a}.city IS NOT DISTINCT FROM {b}.city"
+)
+
+ACTUAL_MONTH_BOUNDS_SQL = _sql(" SELECT min(month) AS actual_min_month, max(month) AS actual_max_month FROM mart")
+MART_REPORT_SQL = _sql(" SELECT * FROM mart ORDER BY month, property_name NULLS FIRST")
+MART_PREVIEW_SQL = _sql(" SELECT * FROM mart ORDER BY month, property_id LIMIT 100")
+TOP_PROPERTIES_BY_MONTH_SQL = _sql("""
+SELECT month, CAST(rank AS INTEGER) AS rank, property_id, property_name, city, available_room_nights, occupancy_rate
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY month ORDER BY occupancy_rate DESC, property_id NULLS FIRST,
+                                 property_name NULLS FIRST, city NULLS FIRST) AS rank
+    FROM mart WHERE available_room_nights >= 300
+) WHERE rank <= 10""")
+OCCUPANCY_ROLLUP_SETS_SQL = _sql("""
+SELECT CASE grouping(month, city) WHEN 0 THEN 'city_month' WHEN 1 THEN 'month' ELSE 'all' END AS level,
+       city, month,
+       CAST(sum(available_room_nights) AS BIGINT) AS available_room_nights,
+       CAST(sum(occupied_room_nights) AS BIGINT) AS occupied_room_nights,
+       CAST(sum(occupied_room_nights) AS DOUBLE) / sum(available_room_nights) AS occupancy_rate
+FROM mart GROUP BY ROLLUP (month, city)""")
+PROPERTY_LIFETIME_OCCUPANCY_SQL = _sql("""
+SELECT property_id, property_name, city, min(month) AS first_month, max(month) AS last_month,
+       CAST(sum(available_room_nights) AS BIGINT) AS available_room_nights,
+       CAST(sum(occupied_room_nights) AS BIGINT) AS occupied_room_nights,
+       CAST(sum(occupied_room_nights) AS DOUBLE) / sum(available_room_nights) AS occupancy_rate
+FROM mart GROUP BY ALL""")
+ROLLING_THREE_MONTH_OCCUPANCY_SQL = _sql(f"""
+SELECT m.month, m.property_id, m.property_name, m.city,
+       CAST(sum(r.available_room_nights) AS BIGINT) AS available_3m,
+       CAST(sum(r.occupied_room_nights) AS BIGINT) AS occupied_3m,
+       CAST(sum(r.occupied_room_nights) AS DOUBLE) / sum(r.available_room_nights) AS rate_3m
+FROM mart m JOIN mart r
+  ON {_SAME_GROUP.format(a='m', b='r')}
+ AND r.month BETWEEN CAST(m.month - INTERVAL 2 MONTH AS DATE) AND m.month
+GROUP BY ALL""")
+MONTH_OVER_MONTH_CHANGE_SQL = _sql(f"""
+SELECT m.month, m.property_id, m.property_name, m.city, m.occupancy_rate,
+       p.occupancy_rate AS prev_rate, m.occupancy_rate - p.occupancy_rate AS rate_change
+FROM mart m LEFT JOIN mart p
+  ON {_SAME_GROUP.format(a='m', b='p')} AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)""")
+CANCELLED_TENANCIES_SQL = _sql(" SELECT * FROM stg_tenancies WHERE status = 'cancelled' ORDER BY check_in_date NULLS FIRST")
+SOFT_DELETED_ENTITIES_SQL = _sql("""
+SELECT 'property' AS entity_type, property_id AS entity_id, deleted_at FROM stg_properties WHERE deleted_at IS NOT NULL
+UNION ALL
+SELECT 'room' AS entity_type, room_id AS entity_id, deleted_at FROM stg_rooms WHERE deleted_at IS NOT NULL""")
+RAW_ROW_COUNTS_SQL = _sql("""
+SELECT 'raw_properties' AS relation_name, count(*) AS row_count FROM raw_properties UNION ALL
+SELECT 'raw_rooms', count(*) FROM raw_rooms UNION ALL
+SELECT 'raw_tenancies', count(*) FROM raw_tenancies UNION ALL
+SELECT 'stg_properties', count(*) FROM stg_properties UNION ALL
+SELECT 'stg_rooms', count(*) FROM stg_rooms UNION ALL
+SELECT 'stg_tenancies', count(*) FROM stg_tenancies""")
+SOURCE_FRESHNESS_SQL = _sql(""",
+latest AS (
+    SELECT 'raw_properties' AS table_name, max(updated_at) AS max_updated_at FROM stg_properties UNION ALL
+    SELECT 'raw_rooms', max(updated_at) FROM stg_rooms UNION ALL
+    SELECT 'raw_tenancies', max(updated_at) FROM stg_tenancies
+)
+SELECT table_name, max_updated_at,
+       (epoch_us(TIMESTAMP '2026-07-08 00:00:00') - epoch_us(max_updated_at)) / 3600000000.0 AS age_hours,
+       coalesce((epoch_us(TIMESTAMP '2026-07-08 00:00:00') - epoch_us(max_updated_at)) / 3600000000.0 <= 48, false)
+           AS fresh
+FROM latest""")

@@ -78,3 +78,25 @@ def spells(inventory: DataFrame, stays: DataFrame, occupied: bool) -> DataFrame:
             (F.datediff("spell_end", "spell_start") + 1).cast("long").alias("nights"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect): runs found day by day over the day grain of
+# ``intervals.INTERVAL_RELATIONS_SQL`` with the date-minus-row-number method.
+def _spells_sql(occupied: bool) -> str:
+    from nightledger.operators.intervals import INTERVAL_RELATIONS_SQL
+
+    flag = "is_occupied" if occupied else "NOT is_occupied"
+    return f"""WITH {INTERVAL_RELATIONS_SQL},
+picked AS (
+    SELECT property_id, property_name, city, room_id, calendar_date,
+           calendar_date - CAST(row_number() OVER (PARTITION BY property_id, property_name, city, room_id
+                                                   ORDER BY calendar_date) AS INTEGER) AS island
+    FROM day_status WHERE {flag}
+)
+SELECT property_id, property_name, city, room_id, min(calendar_date) AS spell_start, max(calendar_date) AS spell_end,
+       CAST(max(calendar_date) - min(calendar_date) + 1 AS BIGINT) AS nights
+FROM picked GROUP BY property_id, property_name, city, room_id, island"""
+
+
+OCCUPIED_SPELLS_SQL = _spells_sql(True)
+VACANCY_SPELLS_SQL = _spells_sql(False)

@@ -171,20 +171,24 @@ _SQL_TS = (
     "ELSE INTERVAL 0 MINUTE END END"
 )
 
-STAGED_RELATIONS_SQL = f"""
+def staged_relations_sql(
+    properties: str = "raw_properties", rooms: str = "raw_rooms", tenancies: str = "raw_tenancies"
+) -> str:
+    """The three staged relations as CTEs over the named raw relations."""
+    return f"""
 stg_properties AS (
     SELECT _id AS property_id, name AS property_name, city,
            {_SQL_DATE.format(c='lease_start_date')} AS lease_start_date,
            {_SQL_DATE.format(c='lease_end_date')} AS lease_end_date,
            {_SQL_TS.format(c='updatedAt')} AS updated_at,
            {_SQL_TS.format(c='deletedAt')} AS deleted_at
-    FROM raw_properties
+    FROM {properties}
 ),
 stg_rooms AS (
     SELECT _id AS room_id, propertyId AS property_id, room_number, type AS room_type,
            {_SQL_TS.format(c='updatedAt')} AS updated_at,
            {_SQL_TS.format(c='deletedAt')} AS deleted_at
-    FROM raw_rooms
+    FROM {rooms}
 ),
 stg_tenancies AS (
     SELECT _id AS tenancy_id, roomId AS room_id, tenant_id,
@@ -192,9 +196,41 @@ stg_tenancies AS (
            {_SQL_DATE.format(c='checkOutDate')} AS check_out_date,
            lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) AS status,
            {_SQL_TS.format(c='updatedAt')} AS updated_at
-    FROM raw_tenancies
+    FROM {tenancies}
 )"""
 
+
+STAGED_RELATIONS_SQL = staged_relations_sql()
+
 STAGE_PROPERTIES_SQL = f"WITH {STAGED_RELATIONS_SQL} SELECT * FROM stg_properties"
 STAGE_ROOMS_SQL = f"WITH {STAGED_RELATIONS_SQL} SELECT * FROM stg_rooms"
 STAGE_TENANCIES_SQL = f"WITH {STAGED_RELATIONS_SQL} SELECT * FROM stg_tenancies"
+
+UNPARSED_VALUES_REPORT_SQL = f"""SELECT 'raw_properties' AS relation, 'lease_start_date' AS column_name,
+       count(lease_start_date) AS present,
+       count(*) FILTER (WHERE lease_start_date IS NOT NULL AND {_SQL_DATE.format(c='lease_start_date')} IS NULL) AS unparsed
+FROM raw_properties
+UNION ALL SELECT 'raw_properties', 'lease_end_date', count(lease_end_date),
+       count(*) FILTER (WHERE lease_end_date IS NOT NULL AND {_SQL_DATE.format(c='lease_end_date')} IS NULL) FROM raw_properties
+UNION ALL SELECT 'raw_properties', 'updatedAt', count(updatedAt),
+       count(*) FILTER (WHERE updatedAt IS NOT NULL AND ({_SQL_TS.format(c='updatedAt')}) IS NULL) FROM raw_properties
+UNION ALL SELECT 'raw_properties', 'deletedAt', count(deletedAt),
+       count(*) FILTER (WHERE deletedAt IS NOT NULL AND ({_SQL_TS.format(c='deletedAt')}) IS NULL) FROM raw_properties
+UNION ALL SELECT 'raw_rooms', 'updatedAt', count(updatedAt),
+       count(*) FILTER (WHERE updatedAt IS NOT NULL AND ({_SQL_TS.format(c='updatedAt')}) IS NULL) FROM raw_rooms
+UNION ALL SELECT 'raw_rooms', 'deletedAt', count(deletedAt),
+       count(*) FILTER (WHERE deletedAt IS NOT NULL AND ({_SQL_TS.format(c='deletedAt')}) IS NULL) FROM raw_rooms
+UNION ALL SELECT 'raw_tenancies', 'checkInDate', count(checkInDate),
+       count(*) FILTER (WHERE checkInDate IS NOT NULL AND {_SQL_DATE.format(c='checkInDate')} IS NULL) FROM raw_tenancies
+UNION ALL SELECT 'raw_tenancies', 'checkOutDate', count(checkOutDate),
+       count(*) FILTER (WHERE checkOutDate IS NOT NULL AND {_SQL_DATE.format(c='checkOutDate')} IS NULL) FROM raw_tenancies
+UNION ALL SELECT 'raw_tenancies', 'updatedAt', count(updatedAt),
+       count(*) FILTER (WHERE updatedAt IS NOT NULL AND ({_SQL_TS.format(c='updatedAt')}) IS NULL) FROM raw_tenancies"""
+
+LATEST_TENANCY_VERSIONS_SQL = f"""WITH {STAGED_RELATIONS_SQL}
+SELECT tenancy_id, room_id, tenant_id, check_in_date, check_out_date, status, updated_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY tenancy_id ORDER BY updated_at DESC NULLS LAST,
+        check_in_date DESC NULLS LAST, check_out_date DESC NULLS LAST, status DESC NULLS LAST,
+        room_id DESC NULLS LAST, tenant_id DESC NULLS LAST) AS rn
+    FROM stg_tenancies
+) WHERE rn = 1"""

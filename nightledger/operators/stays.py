@@ -290,3 +290,118 @@ def tenancy_quarantine(staged_tenancies: DataFrame, staged_rooms: DataFrame) ->
 
 def normalized_room_type(c: str = "room_type") -> F.Column:
     return normalize_label(c)
+
+
+# Reference SQL (DuckDB dialect) over the relations of
+# ``intervals.INTERVAL_RELATIONS_SQL``: brute-force statements of the same
+# results (all pairs per room, day-by-day sweeps); the tests compare with them.
+def _sql(body: str) -> str:
+    from nightledger.operators.intervals import INTERVAL_RELATIONS_SQL
+
+    return f"WITH {INTERVAL_RELATIONS_SQL}{body}"
+
+
+_ROOM_PROPERTIES = """,
+room_properties AS (
+    SELECT DISTINCT room_id, property_id FROM stg_rooms WHERE room_id IS NOT NULL AND property_id IS NOT NULL
+),
+property_stays AS (
+    SELECT s.*, rp.property_id FROM stays s JOIN room_properties rp ON s.room_id = rp.room_id
+)"""
+
+OVERLAPPING_TENANCIES_SQL = _sql(""",
+active AS (
+    SELECT * FROM stg_tenancies WHERE status = 'active' AND room_id IS NOT NULL
+      AND check_in_date IS NOT NULL AND check_out_date IS NOT NULL
+)
+SELECT a.room_id, a.tenancy_id AS tenancy_id_a, b.tenancy_id AS tenancy_id_b,
+       greatest(a.check_in_date, b.check_in_date) AS overlap_start,
+       least(a.check_out_date, b.check_out_date) AS overlap_end_exclusive
+FROM active a JOIN active b
+  ON a.room_id = b.room_id AND a.tenancy_id < b.tenancy_id
+ AND a.check_in_date < b.check_out_date AND b.check_in_date < a.check_out_date
+ORDER BY room_id, overlap_start""")
+
+STAY_LENGTH_DISTRIBUTION_SQL = _sql(""",
+bucketed AS (
+    SELECT CASE WHEN n BETWEEN 1 AND 6 THEN '1-6' WHEN n BETWEEN 7 AND 29 THEN '7-29'
+                WHEN n BETWEEN 30 AND 89 THEN '30-89' WHEN n BETWEEN 90 AND 179 THEN '90-179'
+                WHEN n BETWEEN 180 AND 364 THEN '180-364' WHEN n >= 365 THEN '365+' END AS bucket
+    FROM (SELECT check_out_date - check_in_date AS n FROM stays)
+)
+SELECT bucket, count(*) AS stays, count(*) / sum(count(*)) OVER () AS share
+FROM bucketed WHERE bucket IS NOT NULL GROUP BY bucket""")
+
+MEDIAN_STAY_LENGTH_BY_PROPERTY_SQL = _sql(_ROOM_PROPERTIES + """
+SELECT property_id, count(*) AS stays,
+       CAST(median(check_out_date - check_in_date) AS DOUBLE) AS median_nights,
+       avg(check_out_date - check_in_date) AS mean_nights
+FROM property_stays GROUP BY property_id""")
+
+TURNOVER_GAPS_SQL = _sql(""",
+ordered AS (
+    SELECT room_id, check_out_date,
+           lead(check_in_date) OVER (PARTITION BY room_id ORDER BY check_in_date, check_out_date) - check_out_date AS gap
+    FROM stays WHERE room_id IS NOT NULL
+)
+SELECT room_id, count(*) AS stays,
+       CAST(count(*) FILTER (WHERE gap = 0) AS BIGINT) AS same_day_turnovers,
+       CAST(count(*) FILTER (WHERE gap < 0) AS BIGINT) AS overlaps,
+       CAST(coalesce(sum(gap) FILTER (WHERE gap > 0), 0) AS BIGINT) AS idle_nights
+FROM ordered GROUP BY room_id""")
+
+MONTHLY_MOVEMENTS_SQL = _sql(_ROOM_PROPERTIES + """,
+moves AS (
+    SELECT CAST(date_trunc('month', check_in_date) AS DATE) AS month, property_id, 1 AS i, 0 AS o FROM property_stays
+    UNION ALL
+    SELECT CAST(date_trunc('month', check_out_date) AS DATE), property_id, 0, 1 FROM property_stays
+)
+SELECT month, property_id, CAST(sum(i) AS BIGINT) AS check_ins, CAST(sum(o) AS BIGINT) AS check_outs
+FROM moves GROUP BY ALL""")
+
+TENANT_STAY_HISTORY_SQL = _sql("""
+SELECT tenant_id, count(DISTINCT tenancy_id) AS stays,
+       CAST(sum(check_out_date - check_in_date) AS BIGINT) AS nights,
+       min(check_in_date) AS first_check_in, max(check_out_date) AS last_check_out
+FROM tenant_stays WHERE tenant_id IS NOT NULL GROUP BY tenant_id""")
+
+TENANT_CONCURRENCY_SQL = _sql(""",
+events AS (
+    SELECT tenant_id, d, sum(delta) AS delta FROM (
+        SELECT tenant_id, check_in_date AS d, 1 AS delta FROM tenant_stays WHERE tenant_id IS NOT NULL
+        UNION ALL
+        SELECT tenant_id, check_out_date, -1 FROM tenant_stays WHERE tenant_id IS NOT NULL
+    ) GROUP BY ALL
+),
+segments AS (
+    SELECT tenant_id, d, lead(d) OVER (PARTITION BY tenant_id ORDER BY d) AS next_d,
+           sum(delta) OVER (PARTITION BY tenant_id ORDER BY d ROWS UNBOUNDED PRECEDING) AS depth
+    FROM events
+)
+SELECT tenant_id, CAST(max(depth) AS BIGINT) AS max_concurrent_stays,
+       CAST(coalesce(sum(next_d - d) FILTER (WHERE depth >= 2), 0) AS BIGINT) AS overlap_nights
+FROM segments WHERE next_d IS NOT NULL GROUP BY tenant_id""")
+
+REPEAT_TENANTS_ACROSS_PROPERTIES_SQL = _sql(_ROOM_PROPERTIES + """
+,
+reach AS (
+    SELECT t.tenant_id, count(DISTINCT rp.property_id) AS properties
+    FROM tenant_stays t JOIN room_properties rp ON t.room_id = rp.room_id
+    WHERE t.tenant_id IS NOT NULL
+    GROUP BY t.tenant_id HAVING count(DISTINCT rp.property_id) >= 2
+)
+SELECT r.tenant_id, r.properties, count(DISTINCT t.tenancy_id) AS stays
+FROM reach r JOIN tenant_stays t ON t.tenant_id = r.tenant_id
+GROUP BY r.tenant_id, r.properties""")
+
+TENANCY_QUARANTINE_SQL = _sql("""
+SELECT t.*, CASE
+    WHEN t.room_id IS NULL THEN 'missing_room_id'
+    WHEN NOT EXISTS (SELECT 1 FROM stg_rooms r WHERE r.room_id = t.room_id) THEN 'orphan_room'
+    WHEN t.status IS NULL OR t.status NOT IN ('active', 'cancelled') THEN 'bad_status'
+    WHEN t.check_in_date IS NULL OR t.check_out_date IS NULL THEN 'missing_dates'
+    WHEN t.check_out_date <= t.check_in_date THEN 'non_positive_length' END AS reason
+FROM stg_tenancies t
+WHERE t.room_id IS NULL OR NOT EXISTS (SELECT 1 FROM stg_rooms r WHERE r.room_id = t.room_id)
+   OR t.status IS NULL OR t.status NOT IN ('active', 'cancelled')
+   OR t.check_in_date IS NULL OR t.check_out_date IS NULL OR t.check_out_date <= t.check_in_date""")

@@ -140,3 +140,76 @@ def export_arrival_report(lines: DataFrame) -> DataFrame:
         F.max("file_time").alias("last_landed"),
         F.count_distinct(late_file).alias("late_files"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the ``export_lines`` table, using DuckDB's
+# own JSON functions; the tests compare the Spark jobs with it.
+def _known_keys_sql() -> str:
+    cases = " ".join(
+        f"WHEN '{e}' THEN [{', '.join(repr(c) for c in cols)}]" for e, cols in ENTITY_COLUMNS.items()
+    )
+    return f"CASE entity {cases} ELSE CAST([] AS VARCHAR[]) END"
+
+
+EXPORT_LINE_RELATIONS_SQL = rf"""
+lines AS (
+    SELECT file_name, line_no, line, file_time,
+           split_part(regexp_extract(file_name, '[^/]*$'), '-', 1) AS entity
+    FROM export_lines WHERE NOT regexp_full_match(line, '\s*')
+),
+shaped AS (
+    SELECT *, json_valid(line) AS valid,
+           CASE WHEN json_valid(line) THEN json_type(line) END AS kind
+    FROM lines
+),
+object_keys AS (
+    SELECT file_name, line_no, entity, k,
+           json_type(line, '$."' || k || '"') AS t
+    FROM (SELECT file_name, line_no, entity, line, unnest(json_keys(line)) AS k FROM shaped WHERE kind = 'OBJECT')
+),
+key_flags AS (
+    SELECT file_name, line_no,
+           bool_or(NOT list_contains({_known_keys_sql()}, k)) AS unknown,
+           bool_or(t IN ('OBJECT', 'ARRAY')) AS nested
+    FROM object_keys GROUP BY ALL
+),
+classified AS (
+    SELECT s.file_name, s.line_no, s.line, s.file_time, s.entity, CASE
+        WHEN NOT s.valid THEN 'malformed_json'
+        WHEN s.kind <> 'OBJECT' THEN 'not_an_object'
+        WHEN coalesce(k.unknown, false) THEN 'unknown_field'
+        WHEN coalesce(k.nested, false) THEN 'nested_value'
+        WHEN coalesce(json_type(s.line, '$._id'), 'NULL') = 'NULL' THEN 'missing_id' END AS reason
+    FROM shaped s LEFT JOIN key_flags k ON s.file_name = k.file_name AND s.line_no = k.line_no
+)"""
+
+
+def parsed_lines_cte(entity: str, with_landing: bool = False) -> str:
+    cols = ", ".join(f"json_extract_string(line, '$.{c}') AS \"{c}\"" for c in ENTITY_COLUMNS[entity])
+    landing = "file_time, " if with_landing else ""
+    return (
+        f"SELECT file_name, line_no, {landing}{cols} FROM classified "
+        f"WHERE entity = '{entity}' AND reason IS NULL"
+    )
+
+
+EXPORT_CONTRACT_VIOLATIONS_SQL = (
+    f"WITH {EXPORT_LINE_RELATIONS_SQL} SELECT file_name, line_no, entity, reason FROM classified WHERE reason IS NOT NULL"
+)
+PARSE_PROPERTY_LINES_SQL = f"WITH {EXPORT_LINE_RELATIONS_SQL} {parsed_lines_cte('properties')}"
+PARSE_ROOM_LINES_SQL = f"WITH {EXPORT_LINE_RELATIONS_SQL} {parsed_lines_cte('rooms')}"
+PARSE_TENANCY_LINES_SQL = f"WITH {EXPORT_LINE_RELATIONS_SQL} {parsed_lines_cte('tenancies')}"
+EXPORT_KEY_DRIFT_SQL = f"""WITH {EXPORT_LINE_RELATIONS_SQL}
+SELECT entity, k AS key_name, count(*) AS lines, list_contains({_known_keys_sql()}, k) AS known
+FROM (SELECT DISTINCT file_name, line_no, entity, k FROM object_keys)
+GROUP BY ALL"""
+EXPORT_ARRIVAL_REPORT_SQL = r"""
+SELECT split_part(regexp_extract(file_name, '[^/]*$'), '-', 1) AS entity,
+       CAST(regexp_extract(file_name, 'exports/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS export_day,
+       count(DISTINCT file_name) AS files,
+       count(*) FILTER (WHERE NOT regexp_full_match(line, '\s*')) AS lines,
+       min(file_time) AS first_landed, max(file_time) AS last_landed,
+       count(DISTINCT file_name) FILTER (
+           WHERE CAST(file_time AS DATE) >
+                 CAST(regexp_extract(file_name, 'exports/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE)) AS late_files
+FROM export_lines GROUP BY ALL"""
