@@ -489,3 +489,23 @@ def property_attribute_history(spark: SparkSession, tables_dir: str) -> DataFram
     exported = staging.stage_properties(batch.drop("file_name", "line_no"))
     versions = r.properties.unionByName(exported)
     return merges.property_attribute_history(versions)
+
+
+# Models ----------------------------------------------------------------------
+
+FORECAST_AS_OF_MONTH = dt.date(2026, 7, 1)
+
+
+def occupancy_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Damped-trend forecast of the next three months' rate per property from mart history."""
+    from nightledger.operators import models
+
+    return models.occupancy_forecast(_r(spark, tables_dir).mart, FORECAST_AS_OF_MONTH)
+
+
+def cancellation_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancellation probability of held-out stays from a logistic regression on stay attributes."""
+    from nightledger.operators import models
+
+    r = _r(spark, tables_dir)
+    return models.cancellation_risk_scores(models.cancellation_features(r.tenancies, r.rooms, r.properties))

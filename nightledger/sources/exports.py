@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.functions.parsing import strip_whitespace
 from nightledger.sources.tables import ENTITY_COLUMNS
 
 # Violation reasons, in the order they are tested: a line gets the first that applies.
@@ -61,7 +62,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     kind = F.schema_of_variant("doc")
     # The variant parser stops after the first complete value; an object line
     # must also end at its closing brace to be valid JSON.
-    is_object = F.coalesce(kind.startswith("OBJECT") & F.rtrim(F.col("line")).endswith("}"), F.lit(False))
+    is_object = F.coalesce(
+        kind.startswith("OBJECT") & strip_whitespace(F.col("line")).endswith("}"), F.lit(False)
+    )
     shaped = parsed.withColumn("is_object", is_object).withColumn(
         "fields", F.when(F.col("is_object"), F.expr("try_variant_get(doc, '$', 'map<string,variant>')"))
     )
