@@ -245,7 +245,7 @@ def stays_outside_availability(inventory: DataFrame, stays: DataFrame) -> DataFr
 
 
 def distinct_tenants_by_property_month(inventory: DataFrame, tenant_stay_rows: DataFrame, mart: DataFrame,
-                                       approximate: bool = False, relative_error: float = 0.01) -> DataFrame:
+                                       approximate: bool = False, sketch_lg_k: int = 14) -> DataFrame:
     """Distinct tenants covering at least one available room-night per mart row.
 
     A tenant's stay covers a group's month when its day mask meets the group's
@@ -263,8 +263,11 @@ def distinct_tenants_by_property_month(inventory: DataFrame, tenant_stay_rows: D
         F.col("available_mask").bitwiseAND(F.col("mask")) != 0
     )
     if approximate:
+        # DataSketches HLL: exact while a group's set is small (list and set
+        # modes), about 0.8% relative standard error at lgK=14 beyond that,
+        # and mergeable, so partial sketches combine before the shuffle.
         counts = covering.groupBy(*MART_KEYS).agg(
-            F.approx_count_distinct("tenant_id", relative_error).cast("double").alias("approx_tenants")
+            F.hll_sketch_estimate(F.hll_sketch_agg("tenant_id", sketch_lg_k)).cast("double").alias("approx_tenants")
         )
         out_col, zero = "approx_tenants", F.lit(0.0)
     else:

@@ -164,7 +164,7 @@ def distinct_tenants_by_property_month(spark: SparkSession, tables_dir: str) ->
 
 
 def approx_distinct_tenants_by_property_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct tenants per mart row (HyperLogLog++, 1% standard error)."""
+    """Estimated distinct tenants per mart row from mergeable HLL sketches."""
     r = _r(spark, tables_dir)
     return occupancy.distinct_tenants_by_property_month(r.inventory, r.tenant_stays, r.mart, approximate=True)
 
