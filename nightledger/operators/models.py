@@ -1,10 +1,8 @@
 """Forecasting and risk models on Spark.
 
-``occupancy_forecast`` is a damped-trend forecast per property computed with
-plain aggregates: the level is the trailing three months' pooled rate and the
-trend the least-squares slope of the monthly rate over the trailing twelve
-months. It needs one grouped aggregate over the history and no per-property
-Python.
+``occupancy_forecast`` is an exponential-smoothing forecast per property
+computed with one grouped aggregate over the trailing months and no
+per-property Python.
 
 ``cancellation_risk_model`` fits a Spark ML logistic regression on stay, room
 and property attributes to estimate the chance that a booking is cancelled.
@@ -24,51 +22,37 @@ from nightledger.functions.parsing import normalize_label
 from nightledger.operators.occupancy import GROUP_KEYS
 
 
-def _month_index(c: str = "month") -> F.Column:
-    return (F.year(c) * 12 + F.month(c)).cast("double")
-
-
 def occupancy_forecast(
     mart: DataFrame,
     as_of_month: dt.date,
     horizon: int = 3,
-    damping: float = 0.8,
+    alpha: float = 0.8,
     history_months: int = 12,
 ) -> DataFrame:
     """Forecast the rate of the ``horizon`` months from ``as_of_month`` per property.
 
-    Only mart months before ``as_of_month`` are used. A property needs at least
-    one month in the trailing ``history_months`` to be forecast.
+    Simple exponential smoothing: the level is the mean of the trailing
+    ``history_months`` monthly rates weighted by ``(1 - alpha) ** age`` (age 0
+    is the latest month), and the forecast is that level for every month of the
+    horizon. Occupancy moves much like a random walk here, so a damped trend
+    did worse on held-out months than a flat level. Only months before
+    ``as_of_month`` are used, so the forecast can be scored on later months.
     """
     as_of = F.lit(as_of_month)
-    t0 = F.year(as_of) * 12 + F.month(as_of)
     hist = mart.where(
         (F.col("month") < as_of) & (F.col("month") >= F.add_months(as_of, -history_months))
-    ).withColumn("t", _month_index() - t0.cast("double"))
-    recent = F.col("t") >= -3
+    ).withColumn("age", F.months_between(as_of, F.col("month")).cast("int") - 1)
+    weight = F.pow(F.lit(1.0 - alpha), F.col("age"))
     fitted = hist.groupBy(*GROUP_KEYS).agg(
-        F.sum(F.when(recent, F.col("occupied_room_nights"))).alias("occ_3m"),
-        F.sum(F.when(recent, F.col("available_room_nights"))).alias("avail_3m"),
-        F.sum("occupied_room_nights").alias("occ_all"),
-        F.sum("available_room_nights").alias("avail_all"),
-        F.regr_slope("occupancy_rate", "t").alias("slope"),
+        F.try_divide(F.sum(weight * F.col("occupancy_rate")), F.sum(weight)).alias("level"),
         F.count(F.lit(1)).alias("basis_months"),
     )
-    level = F.coalesce(
-        F.try_divide(F.col("occ_3m").cast("double"), F.col("avail_3m").cast("double")),
-        F.try_divide(F.col("occ_all").cast("double"), F.col("avail_all").cast("double")),
-    )
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
-    with_steps = fitted.select(*GROUP_KEYS, level.alias("level"), F.coalesce("slope", F.lit(0.0)).alias("slope"),
-                               "basis_months", steps)
-    # Damped trend: the slope's effect fades geometrically with the horizon.
-    damped = (F.lit(1.0) - F.pow(F.lit(damping), F.col("horizon"))) / F.lit(1.0 - damping) * F.lit(damping)
-    raw = F.col("level") + F.col("slope") * damped
-    return with_steps.select(
+    return fitted.select(*GROUP_KEYS, "level", "basis_months", steps).select(
         *GROUP_KEYS,
         F.add_months(as_of, F.col("horizon") - 1).alias("forecast_month"),
         F.col("horizon").cast("int").alias("horizon"),
-        F.least(F.lit(1.0), F.greatest(F.lit(0.0), raw)).alias("forecast_rate"),
+        F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("level"))).alias("forecast_rate"),
         F.col("basis_months").cast("long").alias("basis_months"),
     )
 
