@@ -25,8 +25,16 @@ TIMESTAMP_PATTERN = (
 # Year 0000 names no real day in the Gregorian calendar.
 _YEAR_ZERO = "0000-"
 
-# Leading or trailing white space of any kind, Unicode spaces included.
-_EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
+# Every Unicode white-space character (the White_Space property): tab, line
+# feed, vertical tab, form feed, carriage return, space, next line, no-break
+# space, ogham space mark, en quad through hair space, line separator,
+# paragraph separator, narrow no-break space, medium mathematical space and
+# ideographic space.
+UNICODE_WHITESPACE = (
+    "\t\n\u000b\f\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -51,8 +59,12 @@ def parse_timestamp(c: Column | str) -> Column:
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Remove all leading and trailing white space, tabs, newlines and Unicode spaces."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    """Remove all leading and trailing white space, tabs, newlines and Unicode spaces.
+
+    ``btrim`` with an explicit character set is a plain scan of both ends, far
+    cheaper per row than a Unicode-aware regular expression.
+    """
+    return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
 def normalize_label(c: Column | str) -> Column:

@@ -59,14 +59,24 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
 
 
 def availability_masks(windows: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Union of available days per (keys, room_id, month) as a day mask."""
+    """Union of available days per (keys, room_id, month) as a day mask.
+
+    Room-months are hash-partitioned on (room_id, month) before the union, so
+    the result is already partitioned the way the stay masks are and the join
+    between them needs no further shuffle. Repeated window rows are rare, so
+    little is lost by not combining them before this shuffle.
+    """
     keys = keys if keys is not None else GROUP_KEYS
-    exploded = explode_months(windows, "first_day", "last_day")
+    exploded = explode_months(windows, "first_day", "last_day").repartition("room_id", "month")
     return exploded.groupBy("room_id", "month", *keys).agg(F.bit_or("mask").alias("available_mask"))
 
 
 def stay_masks(clipped_stays: DataFrame) -> DataFrame:
-    """Union of stayed days per (room_id, month): overlapping stays count once."""
+    """Union of stayed days per (room_id, month): overlapping stays count once.
+
+    Combined map-side before the shuffle on (room_id, month), so even a room
+    with a very long history spreads over as many tasks as it has months.
+    """
     exploded = explode_months(clipped_stays, "first_day", "last_day")
     return exploded.groupBy("room_id", "month").agg(F.bit_or("mask").alias("stay_mask"))
 

@@ -16,6 +16,7 @@ from nightledger.operators.occupancy import MART_COLUMNS
 from nightledger.operators.reports import months_kept
 from nightledger.plans.relations import Relations
 from nightledger.sources import exports
+from nightledger.session import checkpoint_root
 from nightledger.sources.publish import TableStore, changed_months
 from nightledger.sources.tables import ENTITY_COLUMNS, ENTITY_TABLES
 
@@ -110,17 +111,23 @@ def merge_batch(store: TableStore, lines: DataFrame, entities: list[str] | None
     """Upsert an export batch into the stored raw tables, each replaced atomically."""
     from nightledger.operators.merges import merge_entity
 
-    records = batch_records(lines)
-    for entity in entities or list(ENTITY_TABLES):
-        name = ENTITY_TABLES[entity]
-        merged = merge_entity(store.read(name), records[entity], entity)
-        store.replace(name, merged)
+    classified = exports.classify_lines(lines).persist()
+    try:
+        for entity in entities or list(ENTITY_TABLES):
+            name = ENTITY_TABLES[entity]
+            records = exports.parse_entity_records(lines, entity, classified)
+            store.replace(name, merge_entity(store.read(name), records, entity))
+    finally:
+        classified.unpersist()
 
 
 def refresh_changed_months(store: TableStore, new_mart: DataFrame) -> list[dt.date]:
     """Rewrite only the mart months whose rows changed; drop months that vanished."""
     old = store.read(MART_TABLE)
-    new_mart = new_mart.select(*MART_COLUMNS)
+    # The new mart is read three times below; a reliable checkpoint in the
+    # shared checkpoint folder computes it once and survives executor loss.
+    checkpoint_root(store.spark)
+    new_mart = new_mart.select(*MART_COLUMNS).checkpoint(eager=True)
     months = changed_months(old, new_mart, MART_COLUMNS)
     if not months:
         return []
