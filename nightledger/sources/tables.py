@@ -71,5 +71,8 @@ def read_raw_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
 
 
 def read_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines; a zone-less landing time is read as a UTC instant."""
     df = read_table(spark, tables_dir, "export_lines")
-    return df.select("file_name", df["line_no"].cast("long").alias("line_no"), "line", "file_time")
+    return df.select(
+        "file_name", df["line_no"].cast("long").alias("line_no"), "line", df["file_time"].cast("timestamp").alias("file_time")
+    )
