@@ -21,42 +21,66 @@ TENANCY_STAGE_COLUMNS = [
 ]
 
 
+# Typing rules of ``coerce_columns``: how a raw string becomes a staged value.
+RULES = {
+    "string": lambda c: F.col(c).cast("string"),
+    "date": parse_date,
+    "timestamp": parse_timestamp,
+    "label": normalize_label,
+}
+
+# (raw column, staged column, rule) per entity, in staged column order.
+PROPERTY_SPEC = [
+    ("_id", "property_id", "string"),
+    ("name", "property_name", "string"),
+    ("city", "city", "string"),
+    ("lease_start_date", "lease_start_date", "date"),
+    ("lease_end_date", "lease_end_date", "date"),
+    ("updatedAt", "updated_at", "timestamp"),
+    ("deletedAt", "deleted_at", "timestamp"),
+]
+ROOM_SPEC = [
+    ("_id", "room_id", "string"),
+    ("propertyId", "property_id", "string"),
+    ("room_number", "room_number", "string"),
+    ("type", "room_type", "string"),
+    ("updatedAt", "updated_at", "timestamp"),
+    ("deletedAt", "deleted_at", "timestamp"),
+]
+TENANCY_SPEC = [
+    ("_id", "tenancy_id", "string"),
+    ("roomId", "room_id", "string"),
+    ("tenant_id", "tenant_id", "string"),
+    ("checkInDate", "check_in_date", "date"),
+    ("checkOutDate", "check_out_date", "date"),
+    ("status", "status", "label"),
+    ("updatedAt", "updated_at", "timestamp"),
+]
+
+
+def coerce_columns(raw: DataFrame, spec: list[tuple[str, str, str]]) -> DataFrame:
+    """Rename and tolerantly type a whole table in one projection.
+
+    ``spec`` lists (raw column, staged column, rule) with rule one of
+    ``string``, ``date``, ``timestamp`` or ``label``. A value that does not fit
+    its rule becomes NULL; no row is dropped.
+    """
+    return raw.select(*[RULES[rule](source).alias(target) for source, target, rule in spec])
+
+
 def stage_properties(raw: DataFrame) -> DataFrame:
     """Properties with typed lease dates and change/deletion instants."""
-    return raw.select(
-        F.col("_id").cast("string").alias("property_id"),
-        F.col("name").cast("string").alias("property_name"),
-        F.col("city").cast("string").alias("city"),
-        parse_date("lease_start_date").alias("lease_start_date"),
-        parse_date("lease_end_date").alias("lease_end_date"),
-        parse_timestamp("updatedAt").alias("updated_at"),
-        parse_timestamp("deletedAt").alias("deleted_at"),
-    )
+    return coerce_columns(raw, PROPERTY_SPEC)
 
 
 def stage_rooms(raw: DataFrame) -> DataFrame:
     """Rooms with typed change/deletion instants; strings kept exactly."""
-    return raw.select(
-        F.col("_id").cast("string").alias("room_id"),
-        F.col("propertyId").cast("string").alias("property_id"),
-        F.col("room_number").cast("string").alias("room_number"),
-        F.col("type").cast("string").alias("room_type"),
-        parse_timestamp("updatedAt").alias("updated_at"),
-        parse_timestamp("deletedAt").alias("deleted_at"),
-    )
+    return coerce_columns(raw, ROOM_SPEC)
 
 
 def stage_tenancies(raw: DataFrame) -> DataFrame:
     """Stays with typed dates, a normalized status and a typed change instant."""
-    return raw.select(
-        F.col("_id").cast("string").alias("tenancy_id"),
-        F.col("roomId").cast("string").alias("room_id"),
-        F.col("tenant_id").cast("string").alias("tenant_id"),
-        parse_date("checkInDate").alias("check_in_date"),
-        parse_date("checkOutDate").alias("check_out_date"),
-        normalize_label("status").alias("status"),
-        parse_timestamp("updatedAt").alias("updated_at"),
-    )
+    return coerce_columns(raw, TENANCY_SPEC)
 
 
 def publish_staging_views(properties: DataFrame, rooms: DataFrame, tenancies: DataFrame) -> None:

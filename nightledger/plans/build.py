@@ -174,6 +174,14 @@ def load_raw_exports(store: TableStore, lines: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def create_raw_tables(store: TableStore) -> None:
+    """Create the three raw tables empty, under their fixed all-string schemas."""
+    from nightledger.sources.tables import entity_schema
+
+    for entity, name in ENTITY_TABLES.items():
+        store.replace(name, store.spark.createDataFrame([], entity_schema(entity)))
+
+
 def build_and_check(store: TableStore, relations: Relations) -> DataFrame:
     """Stage, publish the mart, then evaluate all 22 checks against what was published.
 

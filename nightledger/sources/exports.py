@@ -145,6 +145,42 @@ def export_arrival_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def split_file_lines(files: DataFrame) -> DataFrame:
+    """Whole export files (path, file_time, text) as numbered lines.
+
+    ``file_name`` is the path from its ``exports/`` folder on; lines are numbered
+    from 1, and one final newline ends the file without starting a line.
+    """
+    name = F.regexp_extract(F.col("path"), r"(exports/.*)$", 1)
+    name = F.when(name != "", name).otherwise(F.col("path"))
+    body = F.regexp_replace(F.col("text"), r"\n$", "")
+    return files.select(
+        name.alias("file_name"), "file_time", F.posexplode(F.split(body, "\n")).alias("pos", "line")
+    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line", "file_time")
+
+
+def read_export_files(spark, path: str) -> DataFrame:
+    """Read newline-delimited JSON export files under ``path`` as export lines.
+
+    Each file is read whole so its lines can be numbered; a file's landing time
+    is its modification time. Lines stay unparsed text: validation and typing
+    are ``classify_lines`` and ``parse_entity_lines``, never the lenient JSON
+    reader.
+    """
+    files = (
+        spark.read.format("text")
+        .option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_modification_time").alias("file_time"),
+            F.col("value").alias("text"),
+        )
+    )
+    return split_file_lines(files)
+
+
 # Reference SQL (DuckDB dialect) over the ``export_lines`` table, using DuckDB's
 # own JSON functions; the tests compare the Spark jobs with it.
 def _known_keys_sql() -> str:
