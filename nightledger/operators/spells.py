@@ -13,26 +13,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.operators.intervals import room_windows
+from nightledger.operators.stays import boundary_events
 
 SPELL_GROUP = ["property_id", "property_name", "city", "room_id"]
 
 
 def room_state_segments(inventory: DataFrame, stays: DataFrame) -> DataFrame:
     """(group, seg_start, seg_end, state) with state 'occupied', 'vacant' or 'none'."""
-    windows = room_windows(inventory)
+    windows = room_windows(inventory).withColumn("day_after", F.date_add("last_day", 1))
     avail_events = windows.select(
-        *SPELL_GROUP, F.col("first_day").alias("d"), F.lit(1).alias("da"), F.lit(0).alias("ds")
-    ).unionByName(
-        windows.select(
-            *SPELL_GROUP, F.date_add("last_day", 1).alias("d"), F.lit(-1).alias("da"), F.lit(0).alias("ds")
-        )
-    )
+        *SPELL_GROUP, F.explode(boundary_events("first_day", "day_after")).alias("e")
+    ).select(*SPELL_GROUP, F.col("e.d").alias("d"), F.col("e.delta").alias("da"), F.lit(0).alias("ds"))
     s = stays.where(F.col("room_id").isNotNull())
     stay_events = (
-        s.select("room_id", F.col("check_in_date").alias("d"), F.lit(1).alias("ds"))
-        .unionByName(s.select("room_id", F.col("check_out_date").alias("d"), F.lit(-1).alias("ds")))
-        .groupBy("room_id", "d")
-        .agg(F.sum("ds").alias("ds"))
+        s.select("room_id", F.explode(boundary_events("check_in_date", "check_out_date")).alias("e"))
+        .groupBy("room_id", F.col("e.d").alias("d"))
+        .agg(F.sum("e.delta").alias("ds"))
     )
     groups = windows.select(*SPELL_GROUP).distinct()
     stay_events_g = stay_events.join(groups, "room_id", "inner").select(

@@ -176,14 +176,14 @@ def turnover_gaps(stays: DataFrame) -> DataFrame:
 def monthly_movements(stays: DataFrame, staged_rooms: DataFrame) -> DataFrame:
     """Check-ins and check-outs of active stays per property and month."""
     s = stays_by_property(stays, staged_rooms)
-    ins = s.select(F.trunc("check_in_date", "month").alias("month"), "property_id",
-                   F.lit(1).alias("i"), F.lit(0).alias("o"))
-    outs = s.select(F.trunc("check_out_date", "month").alias("month"), "property_id",
-                    F.lit(0).alias("i"), F.lit(1).alias("o"))
+    moves = F.array(
+        F.struct(F.trunc("check_in_date", "month").alias("month"), F.lit(1).alias("i"), F.lit(0).alias("o")),
+        F.struct(F.trunc("check_out_date", "month").alias("month"), F.lit(0).alias("i"), F.lit(1).alias("o")),
+    )
     return (
-        ins.unionByName(outs)
-        .groupBy("month", "property_id")
-        .agg(F.sum("i").cast("long").alias("check_ins"), F.sum("o").cast("long").alias("check_outs"))
+        s.select("property_id", F.explode(moves).alias("m"))
+        .groupBy(F.col("m.month").alias("month"), "property_id")
+        .agg(F.sum("m.i").cast("long").alias("check_ins"), F.sum("m.o").cast("long").alias("check_outs"))
     )
 
 
@@ -201,6 +201,18 @@ def tenant_stay_history(tenant_stays: DataFrame) -> DataFrame:
     )
 
 
+def boundary_events(start: str, end: str) -> F.Column:
+    """The two sweep events of a half-open interval: +1 at its start, -1 at its end.
+
+    Exploding this array reads each interval once, where a union of two
+    projections would scan and de-duplicate the input twice.
+    """
+    return F.array(
+        F.struct(F.col(start).alias("d"), F.lit(1).alias("delta")),
+        F.struct(F.col(end).alias("d"), F.lit(-1).alias("delta")),
+    )
+
+
 def coverage_segments(intervals: DataFrame, key: str) -> DataFrame:
     """Sweep over half-open [check_in_date, check_out_date) intervals per ``key``.
 
@@ -210,10 +222,9 @@ def coverage_segments(intervals: DataFrame, key: str) -> DataFrame:
     window partition is bounded by its distinct dates.
     """
     events = (
-        intervals.select(key, F.col("check_in_date").alias("d"), F.lit(1).alias("delta"))
-        .unionByName(intervals.select(key, F.col("check_out_date").alias("d"), F.lit(-1).alias("delta")))
-        .groupBy(key, "d")
-        .agg(F.sum("delta").alias("delta"))
+        intervals.select(key, F.explode(boundary_events("check_in_date", "check_out_date")).alias("e"))
+        .groupBy(key, F.col("e.d").alias("d"))
+        .agg(F.sum("e.delta").alias("delta"))
     )
     w = Window.partitionBy(key).orderBy("d")
     return events.select(
