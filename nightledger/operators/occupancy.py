@@ -163,6 +163,38 @@ def room_day_status_from_masks(inventory: DataFrame, stays: DataFrame) -> DataFr
     )
 
 
+def daily_property_occupancy(inventory: DataFrame, stays: DataFrame) -> DataFrame:
+    """Rooms available and occupied per property group and calendar day.
+
+    The daily curve beneath the monthly mart. Rather than expanding every
+    room-day, each (group, month) sums its rooms' mask bits day by day in one
+    aggregate (31 pairs of counters, combined map-side), and only then are the
+    month's days unpacked: one row per group and day with an available room.
+    """
+    masks = room_month_masks(inventory, stays)
+    counters = []
+    for d in range(31):
+        bit = F.lit(1 << d).cast("long")
+        counters.append(F.sum((F.col("available_mask").bitwiseAND(bit) != 0).cast("long")).alias(f"a{d}"))
+        counters.append(F.sum((F.col("occupied_mask").bitwiseAND(bit) != 0).cast("long")).alias(f"o{d}"))
+    per_month = masks.groupBy(*MART_KEYS).agg(*counters)
+    days = F.arrays_zip(
+        F.sequence(F.lit(0), F.lit(30)).alias("i"),
+        F.array(*[F.col(f"a{d}") for d in range(31)]).alias("a"),
+        F.array(*[F.col(f"o{d}") for d in range(31)]).alias("o"),
+    )
+    return (
+        per_month.select(*MART_KEYS, F.explode(days).alias("d"))
+        .where(F.col("d.a") > 0)
+        .select(
+            F.date_add("month", F.col("d.i")).alias("calendar_date"),
+            *GROUP_KEYS,
+            F.col("d.a").alias("rooms_available"),
+            F.col("d.o").alias("rooms_occupied"),
+        )
+    )
+
+
 def room_month_occupancy(inventory: DataFrame, stays: DataFrame) -> DataFrame:
     """Available and occupied nights per room and month, beneath the property mart."""
     masks = room_month_masks(inventory, stays)
@@ -373,6 +405,11 @@ FROM s LEFT JOIN inside i
   ON s.room_id = i.room_id AND s.check_in_date = i.check_in_date AND s.check_out_date = i.check_out_date
 WHERE (s.check_out_date - s.check_in_date) - coalesce(i.n, 0) > 0""")
 
+DAILY_PROPERTY_OCCUPANCY_SQL = _sql("""
+SELECT calendar_date, property_id, property_name, city,
+       count(*) AS rooms_available, count(*) FILTER (WHERE is_occupied) AS rooms_occupied
+FROM day_status GROUP BY ALL""")
+
 DISTINCT_TENANTS_BY_PROPERTY_MONTH_SQL = _sql(f""",
 covering AS (
     SELECT DISTINCT CAST(date_trunc('month', d.calendar_date) AS DATE) AS month,

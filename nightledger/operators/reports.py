@@ -133,14 +133,14 @@ def soft_deleted_entities(staged_properties: DataFrame, staged_rooms: DataFrame)
     return props.unionByName(rooms)
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """One row: the number of rows of a relation."""
+    return df.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+
+
 def reconcile_row_counts(relations: dict[str, DataFrame]) -> DataFrame:
     """Labelled row counts of several relations, listed side by side."""
-    parts = [
-        df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
-            F.lit(name).alias("relation_name"), "row_count"
-        )
-        for name, df in relations.items()
-    ]
+    parts = [row_count(df).select(F.lit(name).alias("relation_name"), "row_count") for name, df in relations.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

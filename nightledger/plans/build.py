@@ -196,3 +196,13 @@ def publish_quarantine(store: TableStore, quarantined: DataFrame) -> DataFrame:
     """Write quarantined stays with their reasons to their own table."""
     store.replace("tenancy_quarantine", quarantined)
     return store.read("tenancy_quarantine")
+
+
+def load_and_build(store: TableStore, lines: DataFrame) -> DataFrame:
+    """Load an export batch strictly, then stage, publish and check.
+
+    A refused batch leaves the raw tables as they were; the mart is then
+    rebuilt from them, and the 22 checks are reported either way.
+    """
+    load_raw_exports(store, lines)
+    return build_and_check(store, stored_relations(store))

@@ -139,6 +139,12 @@ def occupancy_by_room_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return occupancy.occupancy_by_room_type(inv, r.stays)
 
 
+def daily_property_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rooms available and occupied per property and calendar day."""
+    r = _r(spark, tables_dir)
+    return occupancy.daily_property_occupancy(r.inventory, r.stays)
+
+
 def month_end_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rooms available and occupied on the last day of each mart month."""
     r = _r(spark, tables_dir)

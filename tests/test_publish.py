@@ -124,3 +124,12 @@ def test_merge_rerun_leaves_table_unchanged(spark, folder):
     once = _rows(store.read("raw_rooms"))
     build.merge_batch(store, lines, ["rooms"])
     assert _rows(store.read("raw_rooms")) == once
+
+
+def test_load_and_build_reports_checks_after_a_refused_batch(spark, folder):
+    store = TableStore.fresh(spark, "test_load_build")
+    build.adopt_raw_tables(store, folder)
+    checks = build.load_and_build(store, read_export_lines(spark, folder)).collect()
+    assert len(checks) == 22
+    assert build.load_raw_exports(store, read_export_lines(spark, folder)).where("loaded").count() == 0
+    assert store.read(build.MART_TABLE).count() > 0
