@@ -58,8 +58,3 @@ def last_day_bit(month: Column) -> Column:
     """Mask holding only the month's last day."""
     d = F.dayofmonth(F.last_day(month))
     return _shl(d - F.lit(1))
-
-
-def mask_has_day(mask: Column, day_of_month: Column) -> Column:
-    """True when the mask holds that day of the month."""
-    return (mask.bitwiseAND(_shl(day_of_month - F.lit(1)))) != 0

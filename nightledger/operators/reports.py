@@ -35,10 +35,6 @@ def months_kept(as_of: dt.date, partition_days: int) -> F.Column:
     return F.date_add(F.col("month"), partition_days) > F.lit(as_of)
 
 
-def month_range(from_month: dt.date, to_month: dt.date) -> F.Column:
-    return F.col("month").between(F.lit(from_month), F.lit(to_month))
-
-
 def top_properties_by_month(mart: DataFrame, k: int = 10, min_available: int = 300) -> DataFrame:
     """The ``k`` best-occupied properties per month among those with enough capacity.
 

@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.parsing import normalize_label, parse_date, parse_timestamp
 
-PROPERTY_STAGE_COLUMNS = [
-    "property_id", "property_name", "city", "lease_start_date", "lease_end_date", "updated_at", "deleted_at",
-]
-ROOM_STAGE_COLUMNS = ["room_id", "property_id", "room_number", "room_type", "updated_at", "deleted_at"]
 TENANCY_STAGE_COLUMNS = [
     "tenancy_id", "room_id", "tenant_id", "check_in_date", "check_out_date", "status", "updated_at",
 ]

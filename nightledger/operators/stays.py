@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.functions.parsing import normalize_label
 
 # Stay-length histogram buckets: (label, lowest nights, highest nights or None).
 STAY_LENGTH_BUCKETS = [
@@ -299,10 +298,6 @@ def tenancy_quarantine(staged_tenancies: DataFrame, staged_rooms: DataFrame) ->
     return t.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("__known")
 
 
-def normalized_room_type(c: str = "room_type") -> F.Column:
-    return normalize_label(c)
-
-
 # Reference SQL (DuckDB dialect) over the relations of
 # ``intervals.INTERVAL_RELATIONS_SQL``: brute-force statements of the same
 # results (all pairs per room, day-by-day sweeps); the tests compare with them.

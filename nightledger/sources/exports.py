@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from nightledger.functions.parsing import strip_whitespace
 from nightledger.sources.tables import ENTITY_COLUMNS
 
-# Violation reasons, in the order they are tested: a line gets the first that applies.
-VIOLATION_REASONS = ["malformed_json", "not_an_object", "unknown_field", "nested_value", "missing_id"]
-
 _BLANK = r"(?U)^\s*$"
 _EXPORT_DAY = r"exports/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 

@@ -25,16 +25,7 @@ ENTITY_COLUMNS = {
     "rooms": ROOM_COLUMNS,
     "tenancies": TENANCY_COLUMNS,
 }
-RAW_TABLES = ["raw_properties", "raw_rooms", "raw_tenancies"]
-
-EXPORT_LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType(), False),
-        T.StructField("line_no", T.LongType(), False),
-        T.StructField("line", T.StringType(), False),
-        T.StructField("file_time", T.TimestampType(), False),
-    ]
-)
+
 
 
 def raw_schema(columns: list[str]) -> T.StructType:

@@ -133,3 +133,29 @@ def test_load_and_build_reports_checks_after_a_refused_batch(spark, folder):
     assert len(checks) == 22
     assert build.load_raw_exports(store, read_export_lines(spark, folder)).where("loaded").count() == 0
     assert store.read(build.MART_TABLE).count() > 0
+
+
+def test_create_raw_tables_starts_empty_with_string_columns(spark):
+    store = TableStore.fresh(spark, "test_create")
+    build.create_raw_tables(store)
+    for name, cols in (("raw_properties", 7), ("raw_rooms", 6), ("raw_tenancies", 7)):
+        df = store.read(name)
+        assert df.count() == 0
+        assert len(df.columns) == cols and all(t == "string" for _, t in df.dtypes)
+
+
+def test_export_files_round_trip(spark, folder, tmp_path):
+    # Lines of the stored batch written back out as files, then read as export lines.
+    lines = read_export_lines(spark, folder)
+    root = tmp_path / "landing"
+    expected = {}
+    for row in lines.orderBy("file_name", "line_no").collect():
+        expected.setdefault(row["file_name"], []).append(row["line"])
+    for name, file_lines in expected.items():
+        path = root / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("".join(x + "\n" for x in file_lines), encoding="utf-8")
+    got = exports.read_export_files(spark, str(root)).select("file_name", "line_no", "line").collect()
+    assert sorted(tuple(r) for r in got) == sorted(
+        (name, i + 1, text) for name, file_lines in expected.items() for i, text in enumerate(file_lines)
+    )

@@ -265,3 +265,10 @@ def test_mask_plan_matches_brute_force_on_random_rows(spark):
         for x in r.mart.collect()
     }
     assert got == _brute_force_mart(props, rooms, ts)
+
+
+def test_generic_not_null_check(spark):
+    r = relations(spark, SAMPLE_PROPERTIES + [("p_009", "No lease", "X", None, "junk", TS, None)], SAMPLE_ROOMS, [])
+    missing = quality.check_not_null(r.properties, "lease_start_date").select("property_id").collect()
+    assert [x["property_id"] for x in missing] == ["p_009"]
+    assert quality.check_not_null(r.properties, "lease_end_date").count() == 1
