@@ -159,17 +159,44 @@ def approx_stay_length_quantiles(stays: DataFrame, staged_rooms: DataFrame, accu
 
 
 def turnover_gaps(stays: DataFrame) -> DataFrame:
-    """Per room: stays, same-day turnovers, overlaps and idle nights between consecutive stays."""
-    w = Window.partitionBy("room_id").orderBy("check_in_date", "check_out_date")
-    gaps = stays.where(F.col("room_id").isNotNull()).withColumn(
-        "gap", F.datediff(F.lead("check_in_date").over(w), F.col("check_out_date"))
-    )
-    return gaps.groupBy("room_id").agg(
+    """Per room: stays, same-day turnovers, overlaps and idle nights between consecutive stays.
+
+    Consecutive means adjacent in (check-in, check-out) order within the room.
+    The order is cut into (room, check-in month) buckets: gaps inside a bucket
+    come from a window over that bucket, and the gap across each bucket boundary
+    from the bucket's last stay and the next non-empty bucket's first. Every
+    window partition is one room-month or one room's list of months, so a room
+    with a very long history never lands whole in one task.
+    """
+    s = stays.where(F.col("room_id").isNotNull()).withColumn("bucket", F.trunc("check_in_date", "month"))
+    inside = Window.partitionBy("room_id", "bucket").orderBy("check_in_date", "check_out_date")
+    within = s.select(
+        "room_id",
+        F.datediff(F.lead("check_in_date").over(inside), F.col("check_out_date")).alias("gap"),
+    ).where(F.col("gap").isNotNull())
+    ends = s.groupBy("room_id", "bucket").agg(
+        F.min(F.struct("check_in_date", "check_out_date")).alias("first"),
+        F.max(F.struct("check_in_date", "check_out_date")).alias("last"),
         F.count(F.lit(1)).alias("stays"),
+    )
+    across_buckets = Window.partitionBy("room_id").orderBy("bucket")
+    across = ends.select(
+        "room_id",
+        F.datediff(F.lead("first.check_in_date").over(across_buckets), F.col("last.check_out_date")).alias("gap"),
+    ).where(F.col("gap").isNotNull())
+    gaps = within.unionByName(across).groupBy("room_id").agg(
         F.count_if(F.col("gap") == 0).cast("long").alias("same_day_turnovers"),
         F.count_if(F.col("gap") < 0).cast("long").alias("overlaps"),
         F.coalesce(F.sum(F.when(F.col("gap") > 0, F.col("gap"))), F.lit(0)).cast("long").alias("idle_nights"),
     )
+    counts = ends.groupBy("room_id").agg(F.sum("stays").cast("long").alias("stays"))
+    return counts.join(gaps, "room_id", "left").select(
+        "room_id",
+        "stays",
+        F.coalesce("same_day_turnovers", F.lit(0).cast("long")).alias("same_day_turnovers"),
+        F.coalesce("overlaps", F.lit(0).cast("long")).alias("overlaps"),
+        F.coalesce("idle_nights", F.lit(0).cast("long")).alias("idle_nights"),
+    )
 
 
 def monthly_movements(stays: DataFrame, staged_rooms: DataFrame) -> DataFrame:
