@@ -105,7 +105,7 @@ def accounting_identity(mart: DataFrame) -> DataFrame:
     return (
         mart.where(F.coalesce(bad, F.lit(False)))
         .select(*[c for c in MART_COLUMNS if c != "city"], balance.alias("balance"))
-        .orderBy("month", "property_id")
+        .orderBy(F.col("month"), F.col("property_id").asc_nulls_first(), F.col("property_name").asc_nulls_first())
     )
 
 
@@ -364,7 +364,7 @@ SELECT month, property_id, property_name, available_room_nights, occupied_room_n
 FROM mart
 WHERE coalesce(available_room_nights <> occupied_room_nights + vacant_room_nights
                OR occupancy_rate < 0 OR occupancy_rate > 1, false)
-ORDER BY month, property_id""")
+ORDER BY month, property_id NULLS FIRST, property_name NULLS FIRST""")
 MART_NULL_FIELDS_SQL = _sql("""
 SELECT c.column_name, m.month, m.property_id
 FROM mart m, (VALUES ('month'), ('property_id'), ('available_room_nights'), ('occupied_room_nights'),

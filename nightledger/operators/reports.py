@@ -22,12 +22,18 @@ def _month_number(c: str = "month") -> F.Column:
 
 def mart_report(mart: DataFrame) -> DataFrame:
     """The whole mart ordered by month, then property name (NULLs first)."""
-    return mart.select(*MART_COLUMNS).orderBy(F.col("month").asc(), F.col("property_name").asc_nulls_first())
+    return mart.select(*MART_COLUMNS).orderBy(
+        F.col("month").asc(), F.col("property_name").asc_nulls_first(),
+        F.col("property_id").asc_nulls_first(), F.col("city").asc_nulls_first(),
+    )
 
 
 def mart_preview(mart: DataFrame, n: int = 100) -> DataFrame:
     """The first ``n`` mart rows by month and property id (a top-k, not a full sort)."""
-    return mart.select(*MART_COLUMNS).orderBy("month", "property_id").limit(n)
+    return mart.select(*MART_COLUMNS).orderBy(
+        F.col("month").asc(), F.col("property_id").asc_nulls_first(),
+        F.col("property_name").asc_nulls_first(), F.col("city").asc_nulls_first(),
+    ).limit(n)
 
 
 def months_kept(as_of: dt.date, partition_days: int) -> F.Column:
@@ -115,7 +121,10 @@ def month_over_month_change(mart: DataFrame) -> DataFrame:
 
 def cancelled_tenancies(staged_tenancies: DataFrame) -> DataFrame:
     """Every cancelled stay with all staged columns, by check-in date (NULLs first)."""
-    return staged_tenancies.where(F.col("status") == "cancelled").orderBy(F.col("check_in_date").asc_nulls_first())
+    return staged_tenancies.where(F.col("status") == "cancelled").orderBy(
+        *[F.col(c).asc_nulls_first() for c in
+          ("check_in_date", "tenancy_id", "room_id", "tenant_id", "check_out_date", "updated_at")]
+    )
 
 
 def soft_deleted_entities(staged_properties: DataFrame, staged_rooms: DataFrame) -> DataFrame:
@@ -178,8 +187,12 @@ _SAME_GROUP = (
 )
 
 ACTUAL_MONTH_BOUNDS_SQL = _sql(" SELECT min(month) AS actual_min_month, max(month) AS actual_max_month FROM mart")
-MART_REPORT_SQL = _sql(" SELECT * FROM mart ORDER BY month, property_name NULLS FIRST")
-MART_PREVIEW_SQL = _sql(" SELECT * FROM mart ORDER BY month, property_id LIMIT 100")
+MART_REPORT_SQL = _sql(
+    " SELECT * FROM mart ORDER BY month, property_name NULLS FIRST, property_id NULLS FIRST, city NULLS FIRST"
+)
+MART_PREVIEW_SQL = _sql(
+    " SELECT * FROM mart ORDER BY month, property_id NULLS FIRST, property_name NULLS FIRST, city NULLS FIRST LIMIT 100"
+)
 TOP_PROPERTIES_BY_MONTH_SQL = _sql("""
 SELECT month, CAST(rank AS INTEGER) AS rank, property_id, property_name, city, available_room_nights, occupancy_rate
 FROM (
@@ -214,7 +227,11 @@ SELECT m.month, m.property_id, m.property_name, m.city, m.occupancy_rate,
        p.occupancy_rate AS prev_rate, m.occupancy_rate - p.occupancy_rate AS rate_change
 FROM mart m LEFT JOIN mart p
   ON {_SAME_GROUP.format(a='m', b='p')} AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)""")
-CANCELLED_TENANCIES_SQL = _sql(" SELECT * FROM stg_tenancies WHERE status = 'cancelled' ORDER BY check_in_date NULLS FIRST")
+CANCELLED_TENANCIES_SQL = _sql(
+    " SELECT * FROM stg_tenancies WHERE status = 'cancelled' ORDER BY check_in_date NULLS FIRST,"
+    " tenancy_id NULLS FIRST, room_id NULLS FIRST, tenant_id NULLS FIRST, check_out_date NULLS FIRST,"
+    " updated_at NULLS FIRST"
+)
 SOFT_DELETED_ENTITIES_SQL = _sql("""
 SELECT 'property' AS entity_type, property_id AS entity_id, deleted_at FROM stg_properties WHERE deleted_at IS NOT NULL
 UNION ALL

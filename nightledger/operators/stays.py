@@ -86,7 +86,7 @@ def overlapping_tenancies(staged_tenancies: DataFrame) -> DataFrame:
         F.col("b.tenancy_id").alias("tenancy_id_b"),
         start.alias("overlap_start"),
         F.least(F.col("a.check_out_date"), F.col("b.check_out_date")).alias("overlap_end_exclusive"),
-    ).orderBy("room_id", "overlap_start")
+    ).orderBy("room_id", "overlap_start", "tenancy_id_a", "tenancy_id_b", "overlap_end_exclusive")
 
 
 def stay_length_distribution(stays: DataFrame) -> DataFrame:
@@ -353,7 +353,7 @@ SELECT a.room_id, a.tenancy_id AS tenancy_id_a, b.tenancy_id AS tenancy_id_b,
 FROM active a JOIN active b
   ON a.room_id = b.room_id AND a.tenancy_id < b.tenancy_id
  AND a.check_in_date < b.check_out_date AND b.check_in_date < a.check_out_date
-ORDER BY room_id, overlap_start""")
+ORDER BY room_id, overlap_start, tenancy_id_a, tenancy_id_b, overlap_end_exclusive""")
 
 STAY_LENGTH_DISTRIBUTION_SQL = _sql(""",
 bucketed AS (
