@@ -272,3 +272,32 @@ def test_generic_not_null_check(spark):
     missing = quality.check_not_null(r.properties, "lease_start_date").select("property_id").collect()
     assert [x["property_id"] for x in missing] == ["p_009"]
     assert quality.check_not_null(r.properties, "lease_end_date").count() == 1
+
+
+def test_attribute_history_matches_brute_force(spark):
+    from nightledger.operators.merges import property_attribute_history
+
+    rng = random.Random(11)
+    rows = []
+    for pid in ("pa", "pb", "pc"):
+        for _ in range(40):
+            ts = dt.datetime(2030, 1, 1) + dt.timedelta(hours=rng.choice([0, 5, 23, 24, 30, 49, 50, 75, 200]))
+            rows.append((pid, rng.choice(["North", "South", None]), rng.choice(["X", None]), ts))
+    rows.append(("pa", "North", "X", None))
+    df = spark.createDataFrame(rows, "property_id string, property_name string, city string, updated_at timestamp")
+    def safe(t):
+        return tuple((x is None, str(x)) for x in t)
+
+    got = sorted((tuple(r) for r in property_attribute_history(df).collect()), key=safe)
+
+    def order(r):
+        return (r[3], r[1] is not None, r[1] or "", r[2] is not None, r[2] or "")
+
+    expected = []
+    for pid in ("pa", "pb", "pc"):
+        versions = sorted({r for r in rows if r[0] == pid and r[3] is not None}, key=order)
+        starts = [v for i, v in enumerate(versions) if i == 0 or versions[i - 1][1:3] != v[1:3]]
+        for i, v in enumerate(starts):
+            valid_to = starts[i + 1][3] if i + 1 < len(starts) else None
+            expected.append((pid, v[1], v[2], v[3], valid_to, valid_to is None))
+    assert got == sorted(expected, key=safe)
