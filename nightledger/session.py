@@ -53,7 +53,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running write jobs")
         root = tempfile.mkdtemp(prefix="nightledger-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(root)
     return root
