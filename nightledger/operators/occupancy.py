@@ -286,7 +286,7 @@ def stays_outside_availability(inventory: DataFrame, stays: DataFrame) -> DataFr
     )
 
 
-def distinct_tenants_by_property_month(inventory: DataFrame, tenant_stay_rows: DataFrame, mart: DataFrame,
+def distinct_tenants_by_property_month(inventory: DataFrame, tenant_stay_rows: DataFrame,
                                        approximate: bool = False, sketch_lg_k: int = 14) -> DataFrame:
     """Distinct tenants covering at least one available room-night per mart row.
 
@@ -320,7 +320,10 @@ def distinct_tenants_by_property_month(inventory: DataFrame, tenant_stay_rows: D
             .agg(F.count(F.lit(1)).alias("tenants"))
         )
         out_col, zero = "tenants", F.lit(0).cast("long")
-    return join_on_keys(mart.select(*MART_KEYS), counts, MART_KEYS, "left").select(
+    # Every (group, month) with an available day is a mart row, so the mart's
+    # keys come from the availability masks without building the mart again.
+    mart_keys = available.select(*MART_KEYS).distinct()
+    return join_on_keys(mart_keys, counts, MART_KEYS, "left").select(
         *MART_KEYS, F.coalesce(F.col(out_col), zero).alias(out_col)
     )
 

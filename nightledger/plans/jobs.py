@@ -166,13 +166,13 @@ def stays_outside_availability(spark: SparkSession, tables_dir: str) -> DataFram
 def distinct_tenants_by_property_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct tenants per mart row."""
     r = _r(spark, tables_dir)
-    return occupancy.distinct_tenants_by_property_month(r.inventory, r.tenant_stays, r.mart)
+    return occupancy.distinct_tenants_by_property_month(r.inventory, r.tenant_stays)
 
 
 def approx_distinct_tenants_by_property_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct tenants per mart row from mergeable HLL sketches."""
     r = _r(spark, tables_dir)
-    return occupancy.distinct_tenants_by_property_month(r.inventory, r.tenant_stays, r.mart, approximate=True)
+    return occupancy.distinct_tenants_by_property_month(r.inventory, r.tenant_stays, approximate=True)
 
 
 def occupied_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
