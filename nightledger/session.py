@@ -14,7 +14,11 @@ SESSION_TIME_ZONE = "UTC"
 
 
 def build_session(master: str = "local[*]", app_name: str = "nightledger", **conf: str) -> SparkSession:
-    """A session with the settings the jobs expect; for scripts and tests."""
+    """A session with the settings the jobs expect; for scripts and tests.
+
+    Further settings are keyword arguments with ``__`` standing for ``.``, for
+    example ``spark__sql__shuffle__partitions="8"``.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
