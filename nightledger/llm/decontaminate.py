@@ -142,3 +142,19 @@ def mark_contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", c
 
         rows = rows.mapInArrow(scan, f"key {kind}, n_words long, n_hit long, spans {spans}, items array<string>" if last else f"key {kind}, text string, hits {spans}, items array<string>")
     return rows.withColumnRenamed("key", key)
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, column: str = "text", item_key: str = "item_id", item_column: str = "text",
+                      window: int = WINDOW_WORDS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The rows whose text holds no passage of a test item, with all their columns; null and empty texts stay."""
+    position = docs.columns.index(column)
+    out = docs
+    for block in _blocks(items, item_key, item_column, block_chars):
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+
+        def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array([not find_items(x.as_py(), shared.value, window)[1] for x in batch.column(position)], pa.bool_()))
+
+        out = out.mapInArrow(keep, docs.schema)
+    return out

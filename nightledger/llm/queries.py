@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.llm import decontaminate, html_text, pieces, pseudonyms, quality_model, quality_rules, secret_scan
+from nightledger.llm import (
+    decontaminate,
+    html_text,
+    near_duplicates,
+    ngram_model,
+    pieces,
+    pseudonyms,
+    quality_model,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+)
 from nightledger.session import new_work_dir
 
 #: For trying out only. A real run takes a secret key from its own store.
@@ -82,3 +93,22 @@ def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document with personal data replaced by pseudonyms, and how many values of each kind were."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymise(docs, TRIAL_KEY, counts="replaced").select("doc_id", "text", "replaced.*")
+
+
+def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates of each document, and whether the document is the one that stands for it."""
+    classes = near_duplicates.duplicate_classes(table(spark, tables_dir, "documents"))
+    return classes.select("doc_id", F.col("class").alias("class_id"), (F.col("doc_id") == F.col("class")).alias("kept"))
+
+
+def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of each document under a model of word pairs, learnt from six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", (~held_out).alias("trains"))
+    return ngram_model.score_texts(docs, "trains").withColumn("held_out", held_out)
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of documents that repeat in others, with the cluster of each."""
+    found = repeated_passages.repeated_passages(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "start", "end", F.col("cluster.key").alias("cluster_doc_id"), F.col("cluster.start").alias("cluster_start"), "stays")
