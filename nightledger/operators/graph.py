@@ -1,12 +1,11 @@
-"""Connected components of properties linked by shared tenants.
-
-Label propagation over the bipartite tenant-property graph: every property
-starts labelled by its own id; each round a tenant takes the least label of
-its properties and each property the least label of its tenants. Both steps
-are hash aggregates with map-side combining, so a tenant linked to thousands
-of properties is reduced before the shuffle. Rounds stop when no label moves;
-each round's labels are checkpointed to the shared checkpoint folder so the
-lineage stays short and a lost executor recomputes one round, not all.
+"""Connected components, and properties linked by shared tenants.
+
+Components are found by alternating star contraction: each node's larger
+neighbours are linked to its least neighbour, then its smaller ones, until only
+stars around the least node of each component are left. The number of rounds
+grows with the logarithm of a component's size, not with its longest chain. Every
+step is a minimum per node, combined before the shuffle, and a join, so a node
+with very many neighbours is never gathered in one place.
 """
 
 from __future__ import annotations
@@ -27,26 +26,45 @@ def tenant_property_edges(tenant_stays: DataFrame, room_properties: DataFrame) -
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(property_id, component_id, component_size): component_id is the least property id."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("property_id").distinct().withColumn("label", F.col("property_id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        tenant_label = edges.join(labels, "property_id").groupBy("tenant_id").agg(F.min("label").alias("tl"))
-        proposed = edges.join(tenant_label, "tenant_id").groupBy("property_id").agg(F.min("tl").alias("pl"))
-        updated = (
-            labels.join(proposed, "property_id", "left")
-            .select("property_id", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"),
-                    (F.col("pl") < F.col("label")).alias("moved"))
-            .checkpoint(eager=True)
+def _towards_least(edges: DataFrame) -> DataFrame:
+    """Edges (u, v) become (v, least neighbour of u), with u itself among the neighbours."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return edges.join(least, "u")
+
+
+def component_labels(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, label) for each node of ``edges`` that isn't the least of its component; ``label`` is the least.
+
+    The two columns have one type. Repeated edges, loops and edges with a null
+    do no harm. Each round is checkpointed in the shared checkpoint folder, so a
+    lost executor costs one round.
+    """
+    checkpoint_root(edges.sparkSession)
+    larger, smaller = F.greatest(left, right), F.least(left, right)
+    edges = edges.where(F.col(left) != F.col(right)).select(larger.alias("u"), smaller.alias("v")).distinct().checkpoint()
+    state = None
+    while True:
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _towards_least(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        small = _towards_least(large)
+        edges = (
+            small.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .union(small.select("u", F.col("m").alias("v")))
+            .distinct().checkpoint()
         )
-        moved = updated.where(F.col("moved")).limit(1).count()
-        labels = updated.select("property_id", "label")
-        if moved == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "property_id", F.col("label").alias("component_id"), "component_size"
-    )
+        row = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if row == state:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("label"))
+        state = row
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(property_id, component_id, component_size): component_id is the least property id."""
+    properties = edges.select("property_id").distinct()
+    # The prefixes keep the two kinds of id apart, and let every component have a property as its least node.
+    links = edges.select(F.concat(F.lit("p"), "property_id").alias("property"), F.concat(F.lit("t"), "tenant_id").alias("tenant"))
+    labels = component_labels(links, "property", "tenant").where(F.col("node").startswith("p")).select(
+        F.expr("substring(node, 2)").alias("property_id"), F.expr("substring(label, 2)").alias("component_id"))
+    labels = properties.join(labels, "property_id", "left").select("property_id", F.coalesce("component_id", "property_id").alias("component_id"))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("property_id", "component_id", "component_size")
