@@ -31,7 +31,7 @@ from nightledger.session import new_work_dir
 #: M in the formula.
 SMOOTHING = 20.0
 #: Tokens in a shard, about; a task needs some 60 bytes for each.
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_500_000
 #: No word that isn't spread has a larger share of a shard than a quarter, while there are at most so many spread ones.
 SPREAD_WORDS = 100_000
 START, END = np.uint64(0x9AE16A3B2F90404F), np.uint64(0xC949C7DEC2F24E35)
@@ -54,6 +54,10 @@ class MonotonePointers:
         self.before = np.append(0, np.cumsum(bits.reshape(-1, 64).sum(axis=1, dtype=np.int64)))
 
     def __getitem__(self, k: np.ndarray) -> np.ndarray:
+        step = 1 << 16
+        return np.concatenate([self._at(k[a : a + step]) for a in range(0, len(k), step)]) if len(k) else k
+
+    def _at(self, k: np.ndarray) -> np.ndarray:
         block = np.searchsorted(self.before, k, "right") - 1
         ones = np.cumsum(np.unpackbits(self.high[block], axis=1, bitorder="little"), axis=1, dtype=np.uint8)
         place = (ones <= (k - self.before[block])[:, None]).sum(axis=1)
@@ -96,7 +100,8 @@ class PairTrie:
         """log10 of c(u, w) + M * P(w) for words at ``place`` after ``contexts``."""
         out = np.log10(SMOOTHING * (count + 1) / self.normaliser)
         known = np.flatnonzero(place >= 0)
-        low, end = self.pointers[place[known]], self.pointers[place[known] + 1]
+        asked, which = np.unique(place[known], return_inverse=True)
+        low, end = self.pointers[asked][which], self.pointers[asked + 1][which]
         high, wanted, live = end.copy(), contexts[known], np.arange(len(known))
         while len(live):  # the first context from the wanted one on, among those of the word
             middle = (low[live] + high[live]) >> 1
