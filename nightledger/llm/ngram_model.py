@@ -37,7 +37,8 @@ SPREAD_WORDS = 100_000
 START, END = np.uint64(0x9AE16A3B2F90404F), np.uint64(0xC949C7DEC2F24E35)
 #: Bits that tell the words before a word apart.
 CONTEXT_BITS = 40
-PIECE_BYTES = 12 << 20
+#: Words are counted in larger pieces than elsewhere, since more of them are alike.
+COUNT_BYTES = 12 << 20
 
 
 class MonotonePointers:
@@ -141,7 +142,7 @@ def word_counts(rows: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text", PIECE_BYTES):
+            for piece in pieces(batch, "text", COUNT_BYTES):
                 words, n = np.unique(_tokens(piece.column("text"))[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
@@ -172,7 +173,7 @@ def score_texts(docs: DataFrame, trains: str, key: str = "doc_id", column: str =
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text", PIECE_BYTES):
+            for piece in pieces(batch, "text"):
                 tokens, before, text = _tokens(piece.column("text"))
                 route = np.where(np.isin(tokens, shared.value[0]), mix(tokens ^ before), tokens)
                 shard = (((route >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int32)
