@@ -77,7 +77,7 @@ class _Lines(HTMLParser):
                 self.open.append((tag, 0, False))
             return
         clutter = _is_clutter(tag, attributes)
-        if tag in BLOCKS or clutter and tag != "button":
+        if tag in BLOCKS:
             self._end_line()
             if tag == "p" or tag == "li":  # an open one ends here
                 for k in range(len(self.open) - 1, 0, -1):

@@ -101,7 +101,7 @@ def sketch_texts(docs: DataFrame, key: str, column: str) -> DataFrame:
     return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, copy long, bands array<long>")
 
 
-def verified_links(pairs: DataFrame, docs: DataFrame, key: str, column: str, similarity: float) -> DataFrame:
+def verified_links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The (member, centre) pairs whose multisets have the weighted Jaccard similarity or more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +126,7 @@ def verified_links(pairs: DataFrame, docs: DataFrame, key: str, column: str, sim
                 yield pa.RecordBatch.from_arrays([out.column("key"), out.column("centre")], ["member", "centre"])
 
     kind = pairs.schema["centre"].dataType.simpleString()
-    return beside_centres(pairs, docs, key, column).mapInArrow(run, f"member {kind}, centre {kind}")
+    return beside_centres(pairs, texts, "key", "text").mapInArrow(run, f"member {kind}, centre {kind}")
 
 
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -153,7 +153,10 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", column: str = "text"
 
     best = places.groupBy("band").agg(F.max_by("key", F.struct("weight", "key")).alias("centre"))
     pairs = kept(places.join(best, "band").where("key != centre").select(F.col("key").alias("member"), "centre").distinct(), "pairs")
-    links = kept(verified_links(pairs, docs, key, column, similarity), "links")
+    # All comparisons read the few texts that share a band from here, and only this join moves all texts.
+    rows = docs.select(F.col(key).alias("key"), F.col(column).cast("string").alias("text"))
+    candidates = kept(rows.join(places.select("key").distinct().hint("merge"), "key", "left_semi"), "candidates")
+    links = kept(verified_links(pairs, candidates, similarity), "links")
     labels = component_labels(links, "member", "centre")
 
     # Candidates that are in different classes so far meet the texts of their group that collide most.
@@ -165,7 +168,7 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", column: str = "text"
         apart.join(centres, "band").where("class != other").select(F.greatest("key", "centre").alias("member"), F.least("key", "centre").alias("centre")).distinct()
         .join(pairs.select(F.greatest("member", "centre").alias("member"), F.least("member", "centre").alias("centre")), ["member", "centre"], "left_anti")
     )
-    links = links.union(kept(verified_links(kept(more, "more_pairs"), docs, key, column, similarity), "more_links"))
+    links = links.union(kept(verified_links(kept(more, "more_pairs"), candidates, similarity), "more_links"))
     copies = sketches.join(texts.select("copy", F.col("key").alias("first")), "copy").where("key != first").select("key", "first")
     labels = component_labels(links.select(F.col("member").alias("key"), F.col("centre").alias("first")).union(copies), "key", "first")
     keys = docs.select(F.col(key).alias("node")).where(F.col("node").isNotNull()).distinct()
@@ -188,4 +191,5 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", column: str = "te
         numbered = docs.sparkSession.read.parquet(path)
         return drop_near_duplicates(numbered, spare, column, similarity).drop(spare)
     gone = duplicate_classes(docs, key, column, similarity).where(F.col(key) != F.col("class")).select(F.col(key).alias(spare))
-    return docs.join(gone, docs[key] == gone[spare], "left_anti")
+    # Keys that fit a broadcast today may not tomorrow, so the join is the same at every size.
+    return docs.join(gone.hint("merge"), docs[key] == gone[spare], "left_anti")
