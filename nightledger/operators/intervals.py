@@ -21,12 +21,13 @@ from nightledger.functions.parsing import utc_date
 ROOM_DAY_KEYS = ["calendar_date", "property_id", "property_name", "city", "room_id"]
 
 
-def availability_windows(staged_properties: DataFrame) -> DataFrame:
+def availability_windows(staged_properties: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One inclusive window per property row with both lease dates set.
 
     ``last_available_date`` is the lease end, cut to the day before the UTC
     date of the deletion when one is set. Empty windows are kept. The NULL
-    filter comes first because Spark's ``least`` skips NULLs.
+    filter comes first because Spark's ``least`` skips NULLs. ``extra`` names
+    further staged columns to carry.
     """
     deleted_day_before = F.date_sub(utc_date("deleted_at"), 1)
     return staged_properties.where(
@@ -39,6 +40,7 @@ def availability_windows(staged_properties: DataFrame) -> DataFrame:
         F.when(F.col("deleted_at").isNull(), F.col("lease_end_date"))
         .otherwise(F.least(F.col("lease_end_date"), deleted_day_before))
         .alias("last_available_date"),
+        *(extra or []),
     )
 
 

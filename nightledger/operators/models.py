@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.parsing import normalize_label
@@ -27,21 +27,19 @@ def occupancy_forecast(
     as_of_month: dt.date,
     horizon: int = 3,
     alpha: float = 0.8,
-    history_months: int = 12,
 ) -> DataFrame:
     """Forecast the rate of the ``horizon`` months from ``as_of_month`` per property.
 
-    Simple exponential smoothing: the level is the mean of the trailing
-    ``history_months`` monthly rates weighted by ``(1 - alpha) ** age`` (age 0
-    is the latest month), and the forecast is that level for every month of the
+    Simple exponential smoothing: the level is the mean of all earlier monthly
+    rates weighted by ``(1 - alpha) ** age`` (age 0 is the property's latest
+    month), and the forecast is that level for every month of the
     horizon. Occupancy moves much like a random walk here, so a damped trend
     did worse on held-out months than a flat level. Only months before
     ``as_of_month`` are used, so the forecast can be scored on later months.
     """
     as_of = F.lit(as_of_month)
-    hist = mart.where(
-        (F.col("month") < as_of) & (F.col("month") >= F.add_months(as_of, -history_months))
-    ).withColumn("age", F.months_between(as_of, F.col("month")).cast("int") - 1)
+    latest = F.max("month").over(Window.partitionBy(*GROUP_KEYS))
+    hist = mart.where(F.col("month") < as_of).withColumn("age", F.months_between(latest, F.col("month")).cast("int"))
     weight = F.pow(F.lit(1.0 - alpha), F.col("age"))
     fitted = hist.groupBy(*GROUP_KEYS).agg(
         F.try_divide(F.sum(weight * F.col("occupancy_rate")), F.sum(weight)).alias("level"),
@@ -66,8 +64,6 @@ def cancellation_features(tenancies: DataFrame, rooms: DataFrame, properties: Da
     """
     labelled = tenancies.where(
         F.col("status").isin("active", "cancelled")
-        & F.col("check_in_date").isNotNull()
-        & F.col("check_out_date").isNotNull()
     )
     room_attrs = (
         rooms.where(F.col("room_id").isNotNull())
@@ -92,11 +88,11 @@ def cancellation_features(tenancies: DataFrame, rooms: DataFrame, properties: Da
         .select(
             "tenancy_id",
             (F.col("status") == "cancelled").cast("double").alias("label"),
-            F.log1p(F.greatest(F.lit(0), F.least(nights, F.lit(3650))).cast("double")).alias("log_nights"),
-            (nights <= 0).cast("double").alias("non_positive"),
-            F.sin(F.month("check_in_date") * F.lit(3.141592653589793 / 6)).alias("month_sin"),
-            F.cos(F.month("check_in_date") * F.lit(3.141592653589793 / 6)).alias("month_cos"),
-            F.dayofweek("check_in_date").cast("string").alias("weekday"),
+            F.log1p(F.greatest(F.lit(0), F.coalesce(nights, F.lit(0))).cast("double")).alias("log_nights"),
+            F.coalesce(nights <= 0, F.lit(True)).cast("double").alias("non_positive"),
+            F.coalesce(F.sin(F.month("check_in_date") * F.lit(3.141592653589793 / 6)), F.lit(0.0)).alias("month_sin"),
+            F.coalesce(F.cos(F.month("check_in_date") * F.lit(3.141592653589793 / 6)), F.lit(0.0)).alias("month_cos"),
+            F.coalesce(F.dayofweek("check_in_date").cast("string"), F.lit("unknown")).alias("weekday"),
             F.coalesce(F.col("room_type"), F.lit("unknown")).alias("room_type"),
             F.coalesce(F.col("city"), F.lit("unknown")).alias("city"),
             F.log1p(F.coalesce(F.col("tenant_stays"), F.lit(0)).cast("double")).alias("log_tenant_stays"),
@@ -109,34 +105,27 @@ def fit_cancellation_model(features: DataFrame):
     """Fit the logistic-regression pipeline on the training rows."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-
-    categorical = ["weekday", "room_type", "city"]
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in categorical
-    ]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical], outputCols=[f"{c}_vec" for c in categorical],
-                            handleInvalid="keep")
-    assembler = VectorAssembler(
-        inputCols=["log_nights", "non_positive", "month_sin", "month_cos", "log_tenant_stays"]
-        + [f"{c}_vec" for c in categorical],
-        outputCol="features",
+    from pyspark.ml.feature import FeatureHasher
+
+    # Cities are free text: hashing needs no list of them on the driver.
+    hasher = FeatureHasher(
+        inputCols=["log_nights", "non_positive", "month_sin", "month_cos", "log_tenant_stays", "weekday", "room_type", "city"],
+        outputCol="features", numFeatures=1 << 14,
     )
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.0,
                             maxIter=50)
-    return Pipeline(stages=indexers + [encoder, assembler, lr]).fit(features.where(F.col("is_training")))
+    return Pipeline(stages=[hasher, lr]).fit(features.where(F.col("is_training")))
 
 
 def cancellation_risk_scores(features: DataFrame, model=None) -> DataFrame:
-    """Held-out stays with their label and predicted cancellation probability."""
+    """Every labelled stay with its predicted cancellation probability; ``held_out`` ones didn't train the model."""
     from pyspark.ml.functions import vector_to_array
 
+    features = features.persist()
     model = model or fit_cancellation_model(features)
-    held_out = features.where(~F.col("is_training"))
-    scored = model.transform(held_out)
-    return scored.select(
+    return model.transform(features).select(
         "tenancy_id",
         F.col("label").cast("int").alias("cancelled"),
         vector_to_array("probability")[1].alias("cancel_probability"),
+        (~F.col("is_training")).alias("held_out"),
     )

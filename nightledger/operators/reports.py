@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.functions.parsing import parse_timestamp, safe_ratio
+from nightledger.functions.parsing import parse_timestamp, safe_ratio, utc_date
+from nightledger.operators import intervals
 from nightledger.operators.occupancy import GROUP_KEYS, MART_COLUMNS
 
 
@@ -173,6 +174,34 @@ def source_freshness(staged: dict[str, DataFrame], as_of: str, max_age_hours: fl
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def lease_expiry_schedule(staged_properties: DataFrame, staged_rooms: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Properties whose availability ends within a horizon, with the room-nights they will no longer offer in it.
+
+    ``ended_by`` is ``lease`` where the lease itself runs out on the last
+    available day, and ``deletion`` where the property is deleted before. A
+    room counts up to the day before its own deletion.
+    """
+    group = ["property_id", "property_name", "city"]
+    windows = intervals.availability_windows(staged_properties, ["lease_end_date"]).where("last_available_date >= lease_start_date")
+    by_lease = (F.col("lease_end_date") == F.col("last_available_date")).cast("int")
+    ending = (
+        windows.groupBy(*group).agg(F.max(F.struct(F.col("last_available_date").alias("day"), by_lease.alias("lease"))).alias("last"))
+        .where(F.col("last.day").between(F.lit(first_day), F.lit(last_day)))
+    )
+    horizon_end = F.lit(last_day)
+    room_end = F.when(F.col("deleted_at").isNull(), horizon_end).otherwise(F.least(horizon_end, F.date_sub(utc_date("deleted_at"), 1)))
+    # Repeated room rows cover together what the longest of them covers.
+    rooms = staged_rooms.where("property_id IS NOT NULL AND room_id IS NOT NULL").groupBy("property_id", "room_id").agg(F.max(room_end).alias("room_end"))
+    return (
+        ending.join(rooms, "property_id", "left")
+        .groupBy(*group, F.col("last.day").alias("last_available_date"), F.when(F.col("last.lease") == 1, "lease").otherwise("deletion").alias("ended_by"))
+        .agg(
+            F.count_if(F.col("room_end") >= F.col("last.day")).alias("rooms"),
+            F.coalesce(F.sum(F.greatest(F.lit(0), F.datediff("room_end", "last.day"))), F.lit(0)).cast("long").alias("lost_room_nights"),
+        )
+    )
+
+
 # Reference SQL (DuckDB dialect) over the day-grain mart of
 # ``intervals.INTERVAL_RELATIONS_SQL``; the tests compare the jobs with it.
 def _sql(body: str) -> str:

@@ -20,13 +20,14 @@ from nightledger.plans.relations import Relations
 from nightledger.session import new_work_dir
 from nightledger.sources import exports
 from nightledger.sources.publish import TableStore
-from nightledger.sources.tables import ENTITY_TABLES, read_export_lines
+from nightledger.sources.tables import ENTITY_TABLES, entity_schema, read_export_lines
 
 # Parameters of the parameterised jobs.
 RETENTION_AS_OF = dt.date(2029, 7, 1)
 RETENTION_PARTITION_DAYS = 3650
 BACKFILL_FROM = dt.date(2024, 1, 1)
 BACKFILL_TO = dt.date(2024, 12, 1)
+EXPIRY_FROM, EXPIRY_TO = dt.date(2026, 7, 1), dt.date(2027, 6, 30)
 FRESHNESS_AS_OF = "2026-07-08T00:00:00Z"
 FRESHNESS_MAX_AGE_HOURS = 48
 TOP_K = 10
@@ -515,3 +516,29 @@ def cancellation_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     r = _r(spark, tables_dir)
     return models.cancellation_risk_scores(models.cancellation_features(r.tenancies, r.rooms, r.properties))
+
+
+def lease_expiry_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Properties whose availability ends in the twelve months from July 2026, with the room-nights lost."""
+    r = _r(spark, tables_dir)
+    return reports.lease_expiry_schedule(r.properties, r.rooms, EXPIRY_FROM, EXPIRY_TO)
+
+
+def stay_revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many versions each stay has among stored and exported records, and what changed between them."""
+    r = _r(spark, tables_dir)
+    exported = exports.parse_entity_lines(read_export_lines(spark, tables_dir), "tenancies")
+    return merges.stay_revision_audit(r.tenancies, staging.stage_tenancies(exported))
+
+
+def create_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reset the stored raw tables to empty under their fixed schema, reporting each column and the rows before and after."""
+    store = _store_with_raw(spark, tables_dir, "raw_reset")
+    before = {name: store.read(name).count() for name in ENTITY_TABLES.values()}
+    build.create_raw_tables(store)
+    rows = [
+        (ENTITY_TABLES[entity], k + 1, field.name, field.dataType.simpleString(), not field.nullable, before[ENTITY_TABLES[entity]], store.read(ENTITY_TABLES[entity]).count())
+        for entity in ENTITY_TABLES for k, field in enumerate(entity_schema(entity))
+    ]
+    return spark.createDataFrame(
+        rows, "table_name string, position int, column_name string, column_type string, required boolean, rows_before long, rows_after long")

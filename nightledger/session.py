@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 # Every timestamp in the exports is read as UTC when it carries no zone, and a
 # deletion time's calendar date is its UTC date.
 SESSION_TIME_ZONE = "UTC"
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def build_session(master: str = "local[*]", app_name: str = "nightledger", **conf: str) -> SparkSession:
@@ -23,6 +24,7 @@ def build_session(master: str = "local[*]", app_name: str = "nightledger", **con
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.session.timeZone", SESSION_TIME_ZONE)
+        .config(REPEATED_KEYS, "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
@@ -33,7 +35,11 @@ def build_session(master: str = "local[*]", app_name: str = "nightledger", **con
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Date and timestamp typing follows the session zone, so pin it to UTC."""
+    """Date and timestamp typing follows the session zone, so pin it to UTC.
+
+    Repeated keys are valid JSON, of which the last counts, so they are allowed too.
+    """
+    spark.conf.set(REPEATED_KEYS, "true")
     if spark.conf.get("spark.sql.session.timeZone") != SESSION_TIME_ZONE:
         spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
 

@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.parsing import strip_whitespace
 from nightledger.sources.tables import ENTITY_COLUMNS
 
 _BLANK = r"(?U)^\s*$"
+_END_OF_LINE = "end of the export line"
 _EXPORT_DAY = r"exports/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 
@@ -30,7 +30,7 @@ def line_entity(file_name: Column | str = "file_name") -> Column:
 def export_day(file_name: Column | str = "file_name") -> Column:
     """Export day: the date folder of ``exports/YYYY-MM-DD/...``."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
-    return F.to_date(F.regexp_extract(c, _EXPORT_DAY, 1))
+    return F.regexp_extract(c, _EXPORT_DAY, 1).try_cast("date")
 
 
 def is_blank(line: Column | str = "line") -> Column:
@@ -38,6 +38,19 @@ def is_blank(line: Column | str = "line") -> Column:
     return c.rlike(_BLANK)
 
 
+def parse_json_line(line: Column | str = "line") -> Column:
+    """The line's single JSON value as a VARIANT, NULL if the line is anything else.
+
+    The variant parser stops after the first complete value. So the line is
+    parsed inside an array before a marker: only if nothing else stands on the
+    line does the marker come second and last.
+    """
+    c = F.col(line) if isinstance(line, str) else line
+    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit(f',"{_END_OF_LINE}"]')))
+    whole = (F.try_variant_get(wrapped, "$[1]", "string") == _END_OF_LINE) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def _known_keys(entity: Column) -> Column:
     pairs = []
     for name, cols in ENTITY_COLUMNS.items():
@@ -54,14 +67,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     parsed = lines.where(~is_blank("line")).select(
         "file_name", "line_no", "line", "file_time", line_entity().alias("entity"),
-        F.try_parse_json("line").alias("doc"),
+        parse_json_line().alias("doc"),
     )
     kind = F.schema_of_variant("doc")
-    # The variant parser stops after the first complete value; an object line
-    # must also end at its closing brace to be valid JSON.
-    is_object = F.coalesce(
-        kind.startswith("OBJECT") & strip_whitespace(F.col("line")).endswith("}"), F.lit(False)
-    )
+    is_object = F.coalesce(kind.startswith("OBJECT"), F.lit(False))
     shaped = parsed.withColumn("is_object", is_object).withColumn(
         "fields", F.when(F.col("is_object"), F.expr("try_variant_get(doc, '$', 'map<string,variant>')"))
     )
@@ -73,7 +82,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     id_value = F.try_element_at(F.col("fields"), F.lit("_id"))
     missing_id = id_value.isNull() | F.is_variant_null(id_value)
     reason = (
-        F.when(F.col("doc").isNull() | (kind.startswith("OBJECT") & ~F.col("is_object")), F.lit("malformed_json"))
+        F.when(F.col("doc").isNull(), F.lit("malformed_json"))
         .when(~F.col("is_object"), F.lit("not_an_object"))
         .when(F.size(F.array_except(keys, _known_keys(F.col("entity")))) > 0, F.lit("unknown_field"))
         .when(nested, F.lit("nested_value"))

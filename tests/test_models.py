@@ -43,7 +43,7 @@ def test_forecast_holds_up_on_held_out_months(spark, data_root):
 def test_risk_model_is_calibrated_on_held_out_stays(spark, data_root):
     r = Relations.from_folder(spark, os.path.join(data_root, "sf0.01"))
     features = models.cancellation_features(r.tenancies, r.rooms, r.properties)
-    scores = models.cancellation_risk_scores(features).collect()
+    scores = models.cancellation_risk_scores(features).where("held_out").collect()
     y = [s["cancelled"] for s in scores]
     p = [min(max(s["cancel_probability"], 1e-9), 1 - 1e-9) for s in scores]
     base = sum(y) / len(y)

@@ -17,7 +17,7 @@ def test_dates(spark):
     for s, want in good.items():
         assert _one(spark, parse_date, s) == want
     for s in ["2031", "2031-03", "2031-02-30", "2031-03-01 junk", " 2024-01-01", "03/01/2024", "2024/03/01",
-              "", "2024-03-01T00:00:00Z", "0000-01-01", None]:
+              "", "2024-03-01T00:00:00Z", "0000-01-01", "2024-03-01\n", None]:
         assert _one(spark, parse_date, s) is None, s
 
 
@@ -35,7 +35,7 @@ def test_timestamps_are_utc(spark):
     for row in df.collect():
         assert row["v"] == cases[row["s"]].strftime("%Y-%m-%d %H:%M:%S.%f"), row["s"]
     for s in ["10:00:00", "yesterday", "2025-13-01 00:00:00", "9999-99-99 00:00:00", "N/A", "", "01-12-2025",
-              "2024-03-01T24:00:00Z", "0000-01-01T00:00:00Z"]:
+              "2024-03-01T24:00:00Z", "0000-01-01T00:00:00Z", "2024-03-01T10:00:00Z\n"]:
         assert _one(spark, parse_timestamp, s) is None, s
 
 
