@@ -32,6 +32,9 @@ from nightledger.session import new_work_dir
 SMOOTHING = 20.0
 #: Tokens in a shard, about; a task needs some 60 bytes for each.
 SHARD_TOKENS = 2_500_000
+#: Even a small corpus is dealt to so many shards, to have work for many cores. A text gets a partial sum from each
+#: shard that has tokens of it, so the sums are never more than the tokens.
+LEAST_SHARDS = 64
 #: No word that isn't spread has a larger share of a shard than a quarter, while there are at most so many spread ones.
 SPREAD_WORDS = 100_000
 START, END = np.uint64(0x9AE16A3B2F90404F), np.uint64(0xC949C7DEC2F24E35)
@@ -167,7 +170,7 @@ def score_texts(docs: DataFrame, trains: str, key: str = "doc_id", column: str =
     frequent = words.where(F.col("n") > max(shard_tokens / 4, total / SPREAD_WORDS)).orderBy("word").collect()
     ends = words.where(F.col("word") == int(END.view(np.int64))).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     normaliser = float(total + distinct + 1)
-    shards = int(max(8, -(-total // shard_tokens)))
+    shards = int(max(LEAST_SHARDS, -(-total // shard_tokens)))
     spread = sorted((int(np.int64(r["word"]).view(np.uint64)), r["n"]) for r in frequent)
     shared = spark.sparkContext.broadcast((np.array([w for w, _ in spread], np.uint64), np.array([n for _, n in spread], np.int64)))
 
