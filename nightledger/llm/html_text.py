@@ -3,8 +3,9 @@
 A page is read once, as a stream of parser events. Parts that are no article by
 their element, role or class are left out, and the rest becomes lines, one for
 each block. A line's ratio is its text length over its tags; smoothed over its
-neighbours, the ratios fall into content and clutter at a threshold. Whole
-regions of a page are kept or dropped, so short paragraphs between long ones stay.
+neighbours, the ratios fall into content and clutter at a threshold. Lines in an
+article or main element count for more, but must reach it too. Whole regions of a
+page are kept or dropped, so short paragraphs between long ones stay.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ CLUTTER_NAMES = frozenset(
 REGIONS = frozenset("article main section div body td".split())
 #: Widths in lines of the smoothing, and the share of the mean ratio that content must reach.
 RADIUS, SIGMA, THRESHOLD = 2, 1.0, 0.5
+#: What the ratios of lines in an article or main element are multiplied by.
+ARTICLE = 2
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -56,7 +59,8 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[int, bool, int, str]] = []
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        #: Tag, region, and 2 in an article element, else 1 in a main element.
+        self.open: list[tuple[str, int, int]] = [("", 0, 0)]
         self.hidden = 0
         self.regions = 0
         self.parts: list[str] = []
@@ -67,14 +71,14 @@ class _Lines(HTMLParser):
             text = " ".join("".join(self.parts).split())
             if text:
                 _, region, article = self.open[-1]
-                self.lines.append((region, article, self.tags, text))
+                self.lines.append((region, article > 0, self.tags, text))
                 self.tags = 0
             self.parts = []
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if self.hidden:
             if tag not in VOID:
-                self.open.append((tag, 0, False))
+                self.open.append((tag, 0, 0))
             return
         clutter = _is_clutter(tag, attributes)
         if tag in BLOCKS:
@@ -94,9 +98,10 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         _, region, article = self.open[-1]
-        if tag in REGIONS:
+        # What an article is made of stays together.
+        if tag in REGIONS and (tag in ("article", "main") or article < 2):
             self.regions += 1
-            region, article = self.regions, article or tag in ("article", "main")
+            region, article = self.regions, max(article, {"article": 2, "main": 1}.get(tag, 0))
         self.open.append((tag, region, article))
         if clutter:
             self.hidden = len(self.open)
@@ -123,11 +128,10 @@ class _Lines(HTMLParser):
 
 
 def _content(lines: list[tuple[int, bool, int, str]]) -> list[str]:
-    if any(article for _, article, _, _ in lines):
-        return [text for _, article, _, text in lines if article]
     ratios = np.array([len(text) / max(1, tags) for _, _, tags, text in lines])
     weights = np.exp(-0.5 * (np.arange(-RADIUS, RADIUS + 1) / SIGMA) ** 2)
     near = np.convolve(np.pad(ratios, RADIUS, mode="edge"), weights / weights.sum(), mode="valid")
+    near *= np.where([article for _, article, _, _ in lines], ARTICLE, 1)
     good = {lines[k][0] for k in np.flatnonzero(near >= THRESHOLD * near.mean())}
     return [text for region, _, _, text in lines if region in good]
 
