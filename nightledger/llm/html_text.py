@@ -23,6 +23,8 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: What can stand in a head; anything else ends it.
+HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 SPACES = frozenset("br td th img".split())
 CLUTTER = frozenset(
     "head script style template noscript nav menu header footer aside form button select textarea dialog iframe object svg canvas audio video".split())
@@ -75,24 +77,36 @@ class _Lines(HTMLParser):
                 self.tags = 0
             self.parts = []
 
+    def _close(self, k: int) -> None:
+        del self.open[k:]
+        if len(self.open) < self.hidden:
+            self.hidden = 0
+
+    def _end_implied(self, tag: str) -> None:
+        """End the elements whose end tags may be left out before this start tag."""
+        if tag not in HEAD and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+        elif tag == "body":
+            self._close(next((k for k, x in enumerate(self.open) if x[0] == "head"), len(self.open)))
+        if tag in BLOCKS:
+            ends = "li" if tag == "li" else "p"
+            for k in range(len(self.open) - 1, 0, -1):
+                if self.open[k][0] == ends:
+                    self._close(k)
+                    break
+                if self.open[k][0] in BLOCKS and self.open[k][0] != "p":
+                    break
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if tag in BLOCKS and not self.hidden:
+            self._end_line()
+        self._end_implied(tag)
         if self.hidden:
             if tag not in VOID:
                 self.open.append((tag, 0, 0))
             return
         clutter = _is_clutter(tag, attributes)
-        if tag in BLOCKS:
-            self._end_line()
-            if tag == "p" or tag == "li":  # an open one ends here
-                for k in range(len(self.open) - 1, 0, -1):
-                    if self.open[k][0] == tag:
-                        del self.open[k:]
-                    elif self.open[k][0] in BLOCKS:
-                        break
-                    else:
-                        continue
-                    break
-        elif tag in SPACES:
+        if tag in SPACES and tag not in BLOCKS:
             self.parts.append(" ")
         self.tags += 1
         if tag in VOID:
@@ -113,9 +127,7 @@ class _Lines(HTMLParser):
         else:
             return
         if self.hidden:
-            del self.open[k:]
-            if len(self.open) < self.hidden:
-                self.hidden = 0
+            self._close(k)
             return
         if tag in BLOCKS:
             self._end_line()
@@ -123,6 +135,8 @@ class _Lines(HTMLParser):
         del self.open[k:]
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._close(len(self.open) - 1)
         if not self.hidden:
             self.parts.append(data)
 
