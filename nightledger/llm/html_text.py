@@ -1,10 +1,10 @@
 """Main text of web pages by text-to-tag ratios.
 
 A page is read once, as a stream of parser events. Parts that are no article by
-their element, role or class are left out, and the rest becomes lines, one for
-each block. A line's ratio is its text length over its tags; smoothed over its
+their element or role are left out, and the rest becomes lines, one for each block. A line's ratio is its text length over its tags; smoothed over its
 neighbours, the ratios fall into content and clutter at a threshold. Lines in an
-article or main element count for more, but must reach it too. Whole regions of a
+article or main element count for more, and those in an element whose class or id
+names clutter for less, but all are held to it. Whole regions of a
 page are kept or dropped, so short paragraphs between long ones stay.
 """
 
@@ -29,7 +29,7 @@ SPACES = frozenset("br td th img".split())
 CLUTTER = frozenset(
     "head script style template noscript nav menu header footer aside form button select textarea dialog iframe object svg canvas audio video".split())
 CLUTTER_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar toolbar".split())
-#: Words in a class or id that tell what isn't part of an article.
+#: Words in a class or id that hint at what isn't part of an article. Wrappers of articles have them too, so they only count against a region.
 CLUTTER_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr header menu "
     "modal nav navbar navigation newsletter notice notices notification overlay pagination popup promo promotion related replies share sharing sidebar "
@@ -39,43 +39,52 @@ REGIONS = frozenset("article main section div body td".split())
 RADIUS, SIGMA, THRESHOLD = 2, 1.0, 0.5
 #: What the ratios of lines in an article or main element are multiplied by.
 ARTICLE = 2
+#: The same for lines in elements with a clutter name.
+NAMED = 0.1
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 def _is_clutter(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
     if tag in CLUTTER:
         return True
-    if tag in ("html", "body", "main"):
-        return False
-    for name, value in attributes:
-        if value and name in ("class", "id") and not CLUTTER_NAMES.isdisjoint(x.lower() for x in _NAME.findall(value)):
-            return True
-        if name == "hidden" or name == "role" and value in CLUTTER_ROLES:
-            return True
-    return False
+    return tag not in ("html", "body", "main") and any(name == "hidden" or name == "role" and value in CLUTTER_ROLES for name, value in attributes)
+
+
+def _is_named_clutter(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+    return tag not in ("html", "body", "main") and any(
+        value and name in ("class", "id") and not CLUTTER_NAMES.isdisjoint(x.lower() for x in _NAME.findall(value)) for name, value in attributes)
 
 
 class _Lines(HTMLParser):
-    """Collects (region, whether it is an article, tags, text) for each block with text."""
+    """Collects (region, whether it is an article, clutter name, tags, text) for each block with text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[int, bool, int, str]] = []
-        #: Tag, region, and 2 in an article element, else 1 in a main element.
-        self.open: list[tuple[str, int, int]] = [("", 0, 0)]
+        self.lines: list[tuple[int, bool, int, int, str]] = []
+        #: Tag, region, 2 in an article element or else 1 in a main element, and the number of the innermost element with a clutter name.
+        self.open: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]
         self.hidden = 0
         self.regions = 0
         self.parts: list[str] = []
         self.tags = 0
+        #: For each element with a clutter name, the one around it; 0 is the page.
+        self.around = [0]
+        #: The outermost of these that holds text of the line, and the one that holds the page's title.
+        self.named: int | None = None
+        self.title: int | None = None
 
     def _end_line(self) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                _, region, article = self.open[-1]
-                self.lines.append((region, article > 0, self.tags, text))
+                _, region, article, named = self.open[-1]
+                if self.named is not None and self.named != named:  # a link or label by itself
+                    self.regions += 1
+                    region = self.regions
+                self.lines.append((region, article > 0, self.named or 0, self.tags, text))
                 self.tags = 0
             self.parts = []
+            self.named = None
 
     def _close(self, k: int) -> None:
         del self.open[k:]
@@ -103,7 +112,7 @@ class _Lines(HTMLParser):
         self._end_implied(tag)
         if self.hidden:
             if tag not in VOID:
-                self.open.append((tag, 0, 0))
+                self.open.append((tag, 0, 0, 0))
             return
         clutter = _is_clutter(tag, attributes)
         if tag in SPACES and tag not in BLOCKS:
@@ -111,12 +120,18 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        _, region, article = self.open[-1]
+        _, region, article, named = self.open[-1]
+        own = _is_named_clutter(tag, attributes)
+        if own:
+            self.around.append(named)
+            named = len(self.around) - 1
+        if tag == "h1" and self.title is None and not clutter:
+            self.title = named
         # What an article is made of stays together.
-        if tag in REGIONS and (tag in ("article", "main") or article < 2):
+        if own and tag in BLOCKS or tag in REGIONS and (tag in ("article", "main") or article < 2):
             self.regions += 1
             region, article = self.regions, max(article, {"article": 2, "main": 1}.get(tag, 0))
-        self.open.append((tag, region, article))
+        self.open.append((tag, region, article, named))
         if clutter:
             self.hidden = len(self.open)
 
@@ -139,13 +154,32 @@ class _Lines(HTMLParser):
             self._close(len(self.open) - 1)
         if not self.hidden:
             self.parts.append(data)
-
-
-def _content(lines: list[tuple[int, bool, int, str]]) -> list[str]:
+            if data.strip():
+                named = self.open[-1][3]
+                self.named = named if self.named is None else min(named, self.named)
+
+    def weighted(self) -> list[tuple[int, float, int, str]]:
+        """(region, weight, tags, text) for each line.
+
+        A clutter name doesn't count on an element that holds most of the page's text and its title.
+        """
+        held, titled = [0] * len(self.around), [self.title is None or k == self.title for k in range(len(self.around))]
+        for _, _, named, _, text in self.lines:
+            held[named] += len(text)
+        for k in range(len(held) - 1, 0, -1):
+            held[self.around[k]] += held[k]
+            titled[self.around[k]] |= titled[k]
+        clutter = [False]
+        for k in range(1, len(held)):
+            clutter.append(clutter[self.around[k]] or not (titled[k] and 2 * held[k] > held[0]))
+        return [(region, (ARTICLE if article else 1) * (NAMED if clutter[named] else 1), tags, text) for region, article, named, tags, text in self.lines]
+
+
+def _content(lines: list[tuple[int, float, int, str]]) -> list[str]:
     ratios = np.array([len(text) / max(1, tags) for _, _, tags, text in lines])
     weights = np.exp(-0.5 * (np.arange(-RADIUS, RADIUS + 1) / SIGMA) ** 2)
     near = np.convolve(np.pad(ratios, RADIUS, mode="edge"), weights / weights.sum(), mode="valid")
-    near *= np.where([article for _, article, _, _ in lines], ARTICLE, 1)
+    near *= [weight for _, weight, _, _ in lines]
     good = {lines[k][0] for k in np.flatnonzero(near >= THRESHOLD * near.mean())}
     return [text for region, _, _, text in lines if region in good]
 
@@ -158,7 +192,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     parser._end_line()
-    return "\n\n".join(_content(parser.lines)) if parser.lines else ""
+    return "\n\n".join(_content(parser.weighted())) if parser.lines else ""
 
 
 def extract_main_text(pages: DataFrame, column: str = "html", to: str = "text") -> DataFrame:
