@@ -16,12 +16,15 @@ from nightledger.llm import (
     html_text,
     near_duplicates,
     ngram_model,
+    periodic_runs,
     pieces,
     pseudonyms,
     quality_model,
     quality_rules,
     repeated_passages,
     secret_scan,
+    spelling,
+    token_files,
 )
 from nightledger.session import new_work_dir
 
@@ -33,9 +36,9 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def vocabulary_file(folder: str | None = None) -> bytes:
-    """The SentencePiece model in a folder of tokenizers, by default the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+def vocabulary_file(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
+    """A vocabulary in a folder of tokenizers, by default the SentencePiece model in the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
@@ -112,3 +115,28 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of documents that repeat in others, with the cluster of each."""
     found = repeated_passages.repeated_passages(table(spark, tables_dir, "documents"))
     return found.select("doc_id", "start", "end", F.col("cluster.key").alias("cluster_doc_id"), F.col("cluster.start").alias("cluster_start"), "stays")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's tokens stand in binary token files, and their checksum, as read back from the files."""
+    folder = new_work_dir(spark, "tokens")
+    token_files.write_token_files(table(spark, tables_dir, "documents"), folder, vocabulary_file(name="word_bpe_49k.json"), end_id=1)
+    read = token_files.read_token_files(spark, folder)
+    return read.select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def periodic_stretches(docs: DataFrame) -> DataFrame:
+    """How many runs of periodic words each document has, the longest of them, and checksums of all runs and of the text without repeats."""
+    found = periodic_runs.mark_runs(docs.select("doc_id", "text"))
+    longest = F.array_min(F.transform("runs", lambda x: F.struct((-x["length"]).alias("less"), x["start"].alias("start"), x["period"].alias("period"))))
+    lines = F.array_join(F.transform("runs", lambda x: F.concat_ws(",", x["start"], x["length"], x["period"])), "\n")
+    return found.select("doc_id", "runs", "collapsed", longest.alias("top")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", (-F.col("top.less")).alias("length"), "top.period",
+        F.floor(-1000 * F.col("top.less") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def word_forms(docs: DataFrame) -> DataFrame:
+    """Words of the documents with the more frequent spelling each seems to stand for."""
+    return spelling.spelling_forms(docs)
