@@ -34,8 +34,9 @@ from tokenizers import Tokenizer
 
 from nightledger.llm.words import SPACED_FOLDED, hash_runs, pieces
 
-#: Text in a file, in bytes; its tokens take about a third of that.
-FILE_BYTES = 64 << 20
+#: Text in a file, in bytes; its tokens take about half of that. A task sorts the text of a file, and a reader holds a file
+#: as one row, so that larger files need larger executors.
+FILE_BYTES = 24 << 20
 #: The dictionary learns from this many texts, and from no more than this many characters of each.
 SAMPLE_TEXTS, SAMPLE_CHARS = 2_000, 20_000
 DICTIONARY_BYTES = 112 << 10
