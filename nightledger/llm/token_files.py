@@ -37,11 +37,13 @@ from nightledger.llm.words import SPACED_FOLDED, hash_runs, pieces
 #: Text in a file, in bytes; its tokens take about half of that. A task sorts the text of a file, and a reader holds a file
 #: as one row, so that larger files need larger executors.
 FILE_BYTES = 24 << 20
-#: The dictionary learns from this many texts, and from no more than this many characters of each.
-SAMPLE_TEXTS, SAMPLE_CHARS = 2_000, 20_000
+#: The dictionary learns from about this many texts, and from no more than this many characters of each.
+SAMPLE_TEXTS, SAMPLE_CHARS = 2_000, 4_000
 DICTIONARY_BYTES = 112 << 10
 #: Parts of texts whose tokens a worker remembers before it starts afresh.
-REMEMBERED = 3_000_000
+REMEMBERED = 2_000_000
+#: Texts are encoded in pieces of this many bytes, and their new parts so many at a time.
+PIECE_BYTES, NEW_PARTS = 1 << 20, 10_000
 TRAILER = struct.Struct("<32sBQQ")
 
 #: White space, letters, digits, other ASCII characters, and those that may belong with what stands beside them.
@@ -68,16 +70,19 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.keys, self.at, self.size, self.ids = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
+        self.keys, self.at, self.size, self.ids = np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.uint32)
 
-    def _tokens(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _tokens(self, texts: list[str]) -> list[np.ndarray]:
+        found = []
+        for k in range(0, len(texts), NEW_PARTS):
+            found += [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts[k : k + NEW_PARTS], add_special_tokens=False)]
+        return found
 
     def _learn(self, keys: np.ndarray, parts: list[str]) -> None:
         found = self._tokens(parts)
-        size = np.array([len(x) for x in found], np.int64)
+        size = np.array([len(x) for x in found], np.int32)
         at = len(self.ids) + np.cumsum(size) - size
-        self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in found)])
+        self.ids = np.concatenate([self.ids, *found])
         place = np.searchsorted(self.keys, keys)
         self.keys, self.at, self.size = np.insert(self.keys, place, keys), np.insert(self.at, place, at), np.insert(self.size, place, size)
 
@@ -112,7 +117,7 @@ class Encoder:
         out = [flat[a:b] for a, b in zip(upto[first[:-1]].tolist(), upto[first[1:]].tolist())]
         for token in self.control:  # a control token's own string may hold marks and letters
             for k in np.flatnonzero(pc.match_substring(texts, token)).tolist():
-                out[k] = np.array(self._tokens([texts[k].as_py().decode("utf-8", "replace")])[0], np.uint32)
+                out[k] = self._tokens([texts[k].as_py().decode("utf-8", "replace")])[0]
         return out
 
 
@@ -170,12 +175,13 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: bytes, end_id: i
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(column).cast("string").alias("text"))
     order = ["key", F.xxhash64("text"), "text"]
-    sample = rows.select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).orderBy(F.xxhash64("text"), "text").limit(SAMPLE_TEXTS).toArrow()
+    count, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).first()
+    drawn = F.pmod(F.xxhash64("key", "text"), F.lit(max(1, count // SAMPLE_TEXTS))) == 0
+    sample = rows.where(drawn).select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).limit(2 * SAMPLE_TEXTS).toArrow()
     encoder = Encoder(vocabulary)
     dictionary = train_dictionary([_serialise(x, end_id, encoder.width) for x in encoder.encode(sample.column("text").combine_chunks())])
     spark.createDataFrame([(sha256(dictionary).hexdigest(), bytearray(dictionary))], "sha256 string, content binary").coalesce(1).write.parquet(f"{folder}/dictionary")
     shared = spark.sparkContext.broadcast((vocabulary, dictionary))
-    size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, dictionary = shared.value
@@ -183,7 +189,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: bytes, end_id: i
         writer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary), write_content_size=True)
         keys, ends, counts, at = [], [], [], 0
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", PIECE_BYTES):
                 found = encoder.encode(piece.column("text"))
                 frames = [writer.compress(_serialise(x, end_id, encoder.width)) for x in found]
                 stops = at + np.cumsum([len(x) + 1 for x in frames])
