@@ -41,7 +41,7 @@ FILE_BYTES = 24 << 20
 SAMPLE_TEXTS, SAMPLE_CHARS = 2_000, 4_000
 DICTIONARY_BYTES = 112 << 10
 #: Parts of texts whose tokens a worker remembers before it starts afresh.
-REMEMBERED = 2_000_000
+REMEMBERED = 500_000
 #: Texts are encoded in pieces of this many bytes, and their new parts so many at a time.
 PIECE_BYTES, NEW_PARTS = 1 << 20, 10_000
 TRAILER = struct.Struct("<32sBQQ")
@@ -174,7 +174,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: bytes, end_id: i
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(column).cast("string").alias("text"))
-    order = ["key", F.xxhash64("text"), "text"]
+    order = ["key", F.xxhash64("text")]
     count, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).first()
     drawn = F.pmod(F.xxhash64("key", "text"), F.lit(max(1, count // SAMPLE_TEXTS))) == 0
     sample = rows.where(drawn).select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).limit(2 * SAMPLE_TEXTS).toArrow()
@@ -206,7 +206,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: bytes, end_id: i
             tail = _trailer(dictionary, encoder.width, TaskContext.get().partitionId(), sink.tell())
             yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes(), tail], pa.binary())], ["record"])
 
-    runs = rows.repartitionByRange(-(-size // file_bytes) or 1, *order).sortWithinPartitions(*order)
+    runs = rows.repartitionByRange(-(-size // file_bytes) or 1, *order).sortWithinPartitions(*order, "text")
     records = runs.mapInArrow(run, "record binary").select(F.col("record").cast("string"))
     records.write.options(compression="none", lineSep="\n", maxRecordsPerFile=0).text(f"{folder}/files")
     _describe(spark, folder, dictionary, docs.select(key).schema[0].dataType.simpleString()).write.parquet(f"{folder}/manifest")
