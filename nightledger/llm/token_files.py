@@ -18,8 +18,10 @@ A reader that wants one short text reads trailer, index and one frame.
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from hashlib import sha256
 
@@ -44,6 +46,7 @@ DICTIONARY_BYTES = 112 << 10
 REMEMBERED = 500_000
 #: Texts are encoded in pieces of this many bytes, and their new parts so many at a time.
 PIECE_BYTES, NEW_PARTS = 1 << 20, 10_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 TRAILER = struct.Struct("<32sBQQ")
 
 #: White space, letters, digits, other ASCII characters, and those that may belong with what stands beside them.
@@ -123,6 +126,7 @@ class Encoder:
 
 @lru_cache(2)
 def _encoder(vocabulary: bytes) -> Encoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return Encoder(vocabulary)
 
 
@@ -164,6 +168,17 @@ class TokenFile:
         return np.frombuffer(self.reader.decompress(self.data[start : int(self.ends[k])]), f"<u{self.width}")
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Spark hands texts to Python in batches of bounded size, which both sides hold whole."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, str(4 * PIECE_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 def write_token_files(docs: DataFrame, folder: str, vocabulary: bytes, end_id: int, key: str = "doc_id", column: str = "text", file_bytes: int = FILE_BYTES) -> None:
     """Encode all texts and write them to a new folder, in ascending order of ``key``.
 
@@ -208,7 +223,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: bytes, end_id: i
 
     runs = rows.repartitionByRange(-(-size // file_bytes) or 1, *order).sortWithinPartitions(*order, "text")
     records = runs.mapInArrow(run, "record binary").select(F.col("record").cast("string"))
-    records.write.options(compression="none", lineSep="\n", maxRecordsPerFile=0).text(f"{folder}/files")
+    with _small_batches(spark):
+        records.write.options(compression="none", lineSep="\n", maxRecordsPerFile=0).text(f"{folder}/files")
     _describe(spark, folder, dictionary, docs.select(key).schema[0].dataType.simpleString()).write.parquet(f"{folder}/manifest")
 
 
