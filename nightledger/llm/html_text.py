@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: What can stand in a head; anything else ends it.
 HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
@@ -58,8 +59,13 @@ def _is_named_clutter(tag: str, attributes: list[tuple[str, str | None]]) -> boo
 class _Lines(HTMLParser):
     """Collects (region, whether it is an article, clutter name, tags, text) for each block with text."""
 
-    def __init__(self) -> None:
+    def __init__(self, forms_hide: bool = True) -> None:
         super().__init__(convert_charrefs=True)
+        self.forms_hide = forms_hide
+        #: Characters of text that stand in forms only.
+        self.in_forms = 0
+        #: Where the header of an article stands among the open elements; only headings in it are read.
+        self.headings_from = 0
         self.lines: list[tuple[int, bool, int, int, str]] = []
         #: Tag, region, 2 in an article element or else 1 in a main element, and the number of the innermost element with a clutter name.
         self.open: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]
@@ -90,6 +96,8 @@ class _Lines(HTMLParser):
         del self.open[k:]
         if len(self.open) < self.hidden:
             self.hidden = 0
+        if len(self.open) < self.headings_from:
+            self.headings_from = 0
 
     def _end_implied(self, tag: str) -> None:
         """End the elements whose end tags may be left out before this start tag."""
@@ -114,7 +122,9 @@ class _Lines(HTMLParser):
             if tag not in VOID:
                 self.open.append((tag, 0, 0, 0))
             return
-        clutter = _is_clutter(tag, attributes)
+        clutter = _is_clutter(tag, attributes) and (self.forms_hide or tag != "form")
+        if clutter and tag == "header" and self.open[-1][2] == 2 and not self.headings_from:
+            clutter, self.headings_from = False, len(self.open) + 1
         if tag in SPACES and tag not in BLOCKS:
             self.parts.append(" ")
         self.tags += 1
@@ -147,12 +157,15 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self._end_line()
         self.tags += 1
-        del self.open[k:]
+        self._close(k)
 
     def handle_data(self, data: str) -> None:
         if self.open[-1][0] == "head" and data.strip():
             self._close(len(self.open) - 1)
-        if not self.hidden:
+        if self.hidden:
+            if self.open[self.hidden - 1][0] == "form" and CLUTTER.isdisjoint(x[0] for x in self.open[self.hidden :]):
+                self.in_forms += len(data.strip())
+        elif not self.headings_from or any(x[0] in HEADINGS for x in self.open[self.headings_from :]):
             self.parts.append(data)
             if data.strip():
                 named = self.open[-1][3]
@@ -179,19 +192,28 @@ def _content(lines: list[tuple[int, float, int, str]]) -> list[str]:
     ratios = np.array([len(text) / max(1, tags) for _, _, tags, text in lines])
     weights = np.exp(-0.5 * (np.arange(-RADIUS, RADIUS + 1) / SIGMA) ** 2)
     near = np.convolve(np.pad(ratios, RADIUS, mode="edge"), weights / weights.sum(), mode="valid")
-    near *= [weight for _, weight, _, _ in lines]
-    good = {lines[k][0] for k in np.flatnonzero(near >= THRESHOLD * near.mean())}
+    weight = np.array([weight for _, weight, _, _ in lines])
+    near *= weight
+    # However much of the page has a clutter name, it doesn't lower the threshold.
+    plain = near[weight >= 1] if (weight >= 1).any() else near
+    good = {lines[k][0] for k in np.flatnonzero(near >= THRESHOLD * plain.mean())}
     return [text for region, _, _, text in lines if region in good]
 
 
 def main_text(html: str | None) -> str:
-    """The article's blocks in page order, joined by an empty line; empty for null and for pages without text."""
+    """The article's blocks in page order, joined by an empty line; empty for null and for pages without text.
+
+    Forms are left out, unless they hold most of the page: some sites wrap all of it in one.
+    """
     if not html:
         return ""
-    parser = _Lines()
-    parser.feed(html)
-    parser.close()
-    parser._end_line()
+    for forms_hide in (True, False):
+        parser = _Lines(forms_hide)
+        parser.feed(html)
+        parser.close()
+        parser._end_line()
+        if parser.in_forms <= sum(len(line[-1]) for line in parser.lines):
+            break
     return "\n\n".join(_content(parser.weighted())) if parser.lines else ""
 
 

@@ -23,7 +23,8 @@ FIRST_DAY, DATE_SIDES = "1900-01-01", (17, 4297)
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: In the order in which they are tried where several could begin.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    # One character class for the whole domain: Java matches a repeated group by recursion, which long domains would exhaust.
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}",
     "address": rf"(?<![0-9A-Za-z.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9A-Za-z]|\.[0-9])",
     "date": r"(?<![0-9A-Za-z./-])(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.(?:19|20)[0-9]{2}|[0-9]{2}/[0-9]{2}/(?:19|20)[0-9]{2})(?![0-9A-Za-z/-])",
     "phone": r"(?:\+[0-9]{1,3}[ .-]?|(?<![0-9A-Za-z+]))(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])|\+[0-9]{8,15}(?![0-9A-Za-z])",
@@ -97,9 +98,9 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """A country code that stands apart stays; the last ten digits change, or all after the first three."""
+    """The last ten digits change, however the number is written; of shorter ones, all after the first three."""
     digits = _digits(value)
-    own = F.when(value.rlike(r"^\+[0-9]+$"), F.length(digits) - 3).otherwise(F.lit(10))
+    own = F.when(F.length(digits) < 10, F.length(digits) - 3).otherwise(F.lit(10))
     new = F.concat(F.substr(digits, F.lit(1), F.length(digits) - own), permute_digits(F.substr(digits, -own, own), key))
     return _let(new, lambda x: _put_digits(value, x))
 
@@ -129,14 +130,12 @@ def _email(value: Column, key: str) -> Column:
     half = F.floor(F.length(whole) / 2).cast("int")
 
     def shifted(text: Column, other: Column, k: Column) -> Column:
-        stream = _keyed(key, k, other)
-
-        def one(c: Column, i: Column) -> Column:
+        def one(c: Column, i: Column, stream: Column) -> Column:
             by = F.conv(F.substr(stream, (i % 64) * 2 + 1, F.lit(2)), 16, 10).cast("int")
             turned = lambda first, n: F.char((F.ascii(c) - ord(first) + by) % n + ord(first))
             return F.when(c.rlike("^[a-z]$"), turned("a", 26)).when(c.rlike("^[A-Z]$"), turned("A", 26)).when(c.rlike("^[0-9]$"), turned("0", 10)).otherwise(c)
 
-        return F.array_join(F.transform(F.split(text, ""), one), "")
+        return _let(_keyed(key, k, other), lambda stream: F.array_join(F.transform(F.split(text, ""), lambda c, i: one(c, i, stream)), ""))
 
     start = F.struct(F.substr(whole, F.lit(1), half).alias("x"), F.substr(whole, half + 1, F.length(whole) - half).alias("y"))
     done = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, lambda s, k: F.struct(s["y"].alias("x"), shifted(s["x"], s["y"], k).alias("y")))

@@ -24,6 +24,7 @@ from nightledger.llm.words import SPACED, Words, hash_runs, mix, pieces, shingle
 #: Texts on which the rules are measured, about. The verdicts cover all texts.
 SAMPLE_TEXTS = 2_000
 WINDOW_WORDS = 5
+RECENT_WORDS = 100
 SYMBOLS = b"#*$%&|<>"
 
 
@@ -108,9 +109,25 @@ class TextStatistics(Words):
         return covered[self.first[1:]] - covered[self.first[:-1]]
 
     @cached_property
-    def n_distinct_words(self) -> np.ndarray:
-        _, at = np.unique(self.word_hashes ^ mix(self.text_of.astype(np.uint64) + np.uint64(1)), return_index=True)
-        return np.bincount(self.text_of[at], minlength=len(self.count))
+    def n_new_words(self) -> np.ndarray:
+        """Words that are none of the hundred before them. Its share doesn't depend on a text's length."""
+        order = np.argsort(self.word_hashes ^ mix(self.text_of.astype(np.uint64) + np.uint64(1)), kind="stable")
+        hashes, text = self.word_hashes[order], self.text_of[order]
+        recent = (hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1]) & (np.diff(order) <= RECENT_WORDS)
+        return self.count - np.bincount(text[1:][recent], minlength=len(self.count))
+
+    @cached_property
+    def n_unspaced(self) -> np.ndarray:
+        """Characters of scripts that put no spaces between words: Chinese, Japanese, Thai, Lao, Tibetan, Burmese and Khmer."""
+        lead, after = self.data, np.append(self.data[1:], 0)
+        return self.per_text(
+            (lead == 0xE0) & (after >= 0xB8) | (lead == 0xE1) & ((after <= 0x82) | (after == 0x9E) | (after == 0x9F))
+            | (lead >= 0xE3) & (lead <= 0xE9) | (lead == 0xF0) & (after >= 0xA0))
+
+    @cached_property
+    def size(self) -> np.ndarray:
+        """Words, of which two characters make one where none are told apart by spaces."""
+        return self.count + self.n_unspaced // 2
 
 
 @dataclass(frozen=True)
@@ -121,16 +138,16 @@ class Rule:
     rejects: Callable[[TextStatistics], np.ndarray]
 
 
-#: The limits leave prose in any language alone: it has hardly any symbols, few capitals and few repeats.
+#: The limits leave prose in any language and of any length alone: it has hardly any symbols, few capitals and few repeats.
 RULES = (
-    Rule("too_few_words", lambda t: t.count < 10),
+    Rule("too_few_words", lambda t: t.size < 10),
     Rule("repeated_passages", lambda t: 100 * t.n_repeat_words > 20 * t.count),
-    Rule("many_symbols", lambda t: 10 * t.n_symbols > 3 * t.count),
+    Rule("many_symbols", lambda t: 10 * t.n_symbols > 3 * t.size),
     Rule("mostly_capitals", lambda t: 2 * t.n_capitals > t.n_capitals + t.n_small),
-    Rule("many_exclamations", lambda t: 10 * t.n_stress > 5 * t.count),
+    Rule("many_exclamations", lambda t: 10 * t.n_stress > 5 * t.size),
     Rule("repeated_lines", lambda t: 10 * t.n_dup_lines > 4 * t.n_lines),
-    Rule("odd_word_length", lambda t: (t.word_chars < 2 * t.count) | (t.word_chars > 25 * t.count)),
-    Rule("few_different_words", lambda t: 100 * t.n_distinct_words < np.where(t.count < 2_000, 12, 2) * t.count),
+    Rule("odd_word_length", lambda t: (t.word_chars < 2 * t.count) | (t.word_chars - t.n_unspaced > 25 * t.count)),
+    Rule("few_different_words", lambda t: 100 * t.n_new_words < 12 * t.count),
 )
 
 
