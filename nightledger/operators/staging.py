@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.parsing import normalize_label, parse_date, parse_timestamp
+from nightledger.functions.parsing import DATE_PATTERN, TIMESTAMP_PATTERN, UNICODE_WHITESPACE, normalize_label, parse_date, parse_timestamp
+from nightledger.sources.publish import sql_text
 
 TENANCY_STAGE_COLUMNS = [
     "tenancy_id", "room_id", "tenant_id", "check_in_date", "check_out_date", "status", "updated_at",
@@ -54,6 +55,25 @@ TENANCY_SPEC = [
 ]
 
 
+STAGED_TABLES = {
+    "stg_properties": ("raw_properties", PROPERTY_SPEC),
+    "stg_rooms": ("raw_rooms", ROOM_SPEC),
+    "stg_tenancies": ("raw_tenancies", TENANCY_SPEC),
+}
+
+
+def staging_sql(source: str, spec: list[tuple[str, str, str]]) -> str:
+    """``coerce_columns`` as a statement, for views that outlast a session."""
+    typed = "CASE WHEN rlike({c}, {pattern}) AND NOT startswith({c}, '0000-') THEN try_cast({c} AS {rule}) END"
+    rules = {
+        "string": "CAST({c} AS STRING)",
+        "date": typed.replace("{pattern}", sql_text(DATE_PATTERN)).replace("{rule}", "DATE"),
+        "timestamp": typed.replace("{pattern}", sql_text(TIMESTAMP_PATTERN)).replace("{rule}", "TIMESTAMP"),
+        "label": f"lower(btrim({{c}}, {sql_text(UNICODE_WHITESPACE)}))",
+    }
+    return f"SELECT {', '.join(rules[rule].replace('{c}', f'`{raw}`') + f' AS `{name}`' for raw, name, rule in spec)} FROM {source}"
+
+
 def coerce_columns(raw: DataFrame, spec: list[tuple[str, str, str]]) -> DataFrame:
     """Rename and tolerantly type a whole table in one projection.
 

@@ -11,13 +11,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.functions.parsing import safe_ratio
 from nightledger.operators import intervals, occupancy, quality, staging
 from nightledger.operators.occupancy import MART_COLUMNS
 from nightledger.operators.reports import months_kept
 from nightledger.plans.relations import Relations
 from nightledger.sources import exports
 from nightledger.session import checkpoint_root
-from nightledger.sources.publish import TableStore, changed_months
+from nightledger.sources.publish import TableStore, changed_months, input_version
 from nightledger.sources.tables import ENTITY_COLUMNS, ENTITY_TABLES
 
 MART_TABLE = "mart_monthly_property_occupancy"
@@ -75,29 +76,38 @@ def _progress_fs(spark: SparkSession, folder: str):
     return jvm, fs
 
 
+def mart_of_months(relations: Relations, first: dt.date, last: dt.date) -> DataFrame:
+    """The mart's rows of a range of months; windows are cut to it first, so no other month is computed."""
+    inside = relations.inventory.withColumns({
+        "lease_start_date": F.greatest("lease_start_date", F.lit(first)),
+        "last_available_date": F.least("last_available_date", F.last_day(F.lit(last))),
+    })
+    return occupancy.monthly_occupancy(inside, relations.stays).select(*MART_COLUMNS)
+
+
 def backfill_months(
     store: TableStore, relations: Relations, from_month: dt.date, to_month: dt.date, progress_dir: str
 ) -> DataFrame:
     """Rebuild the mart's months in a range, committing one partition at a time.
 
-    The range is computed once and checkpointed to the shared checkpoint
-    folder; each month is then written with a static partition overwrite and
-    marked done under ``progress_dir``. A rerun with the same progress folder
-    skips months already marked, so a stopped backfill resumes where it left.
+    Each month is written with a static partition overwrite and then marked in a
+    journal under ``progress_dir``. The journal belongs to the input files and to
+    the table that holds the months: a rerun after a stop redoes only unmarked
+    months, and with other inputs or another table all of them.
     """
     spark = store.spark
-    mart = build_mart(relations)
     if not store.exists(MART_TABLE):
-        store.replace(MART_TABLE, mart.limit(0), partition_by="month", cluster_by="property_id")
-    in_range = mart.where(F.col("month").between(F.lit(from_month), F.lit(to_month))).checkpoint(eager=True)
+        store.replace(MART_TABLE, build_mart(relations).limit(0), partition_by="month", cluster_by="property_id")
+    journal = f"{progress_dir.rstrip('/')}/{input_version(spark, *relations.raw.values())}-{store.current_version(MART_TABLE)}"
     jvm, fs = _progress_fs(spark, progress_dir)
-    for month in _months_between(from_month, to_month):
-        marker = jvm.org.apache.hadoop.fs.Path(f"{progress_dir.rstrip('/')}/month={month.isoformat()}")
-        if fs.exists(marker):
-            continue
-        rows = in_range.where(F.col("month") == F.lit(month)).sortWithinPartitions("property_id")
-        store.overwrite_partition(MART_TABLE, rows, "month", month.isoformat())
-        fs.create(marker, False).close()
+    marker = {m: jvm.org.apache.hadoop.fs.Path(f"{journal}/month={m.isoformat()}") for m in _months_between(from_month, to_month)}
+    open_months = [m for m, path in marker.items() if not fs.exists(path)]
+    if open_months:
+        checkpoint_root(spark)
+        rows = mart_of_months(relations, open_months[0], open_months[-1]).checkpoint(eager=True)
+        for month in open_months:
+            store.overwrite_partition(MART_TABLE, rows.where(F.col("month") == F.lit(month)).sortWithinPartitions("property_id"), "month", month.isoformat())
+            fs.create(marker[month], False).close()
     return store.read(MART_TABLE).where(F.col("month").between(F.lit(from_month), F.lit(to_month)))
 
 
@@ -108,15 +118,16 @@ def batch_records(lines: DataFrame) -> dict[str, DataFrame]:
 
 
 def merge_batch(store: TableStore, lines: DataFrame, entities: list[str] | None = None) -> None:
-    """Upsert an export batch into the stored raw tables, each replaced atomically."""
+    """Upsert an export batch into the stored raw tables, which all change at once."""
     from nightledger.operators.merges import merge_entity
 
     classified = exports.classify_lines(lines).persist()
     try:
+        merged = {}
         for entity in entities or list(ENTITY_TABLES):
             name = ENTITY_TABLES[entity]
-            records = exports.parse_entity_records(lines, entity, classified)
-            store.replace(name, merge_entity(store.read(name), records, entity))
+            merged[name] = merge_entity(store.read(name), exports.parse_entity_records(lines, entity, classified), entity)
+        store.replace_together(merged)
     finally:
         classified.unpersist()
 
@@ -158,13 +169,17 @@ def incremental_refresh(store: TableStore, lines: DataFrame) -> DataFrame:
 def load_raw_exports(store: TableStore, lines: DataFrame) -> DataFrame:
     """Strict all-or-nothing load: replace the three raw tables, or refuse the batch.
 
-    Every line of all three entities is validated before anything is written.
+    Every line of all three entities is validated before anything is written, and
+    the tables change together once all are written.
     """
-    refused = exports.contract_violations(lines).limit(1).count() > 0
-    if not refused:
-        records = batch_records(lines)
-        for entity, name in ENTITY_TABLES.items():
-            store.replace(name, records[entity].select(*ENTITY_COLUMNS[entity]))
+    classified = exports.classify_lines(lines).persist()
+    try:
+        refused = classified.where(F.col("reason").isNotNull()).limit(1).count() > 0
+        if not refused:
+            store.replace_together({
+                name: exports.parse_entity_records(lines, entity, classified).select(*ENTITY_COLUMNS[entity]) for entity, name in ENTITY_TABLES.items()})
+    finally:
+        classified.unpersist()
     parts = [
         store.read(name).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
             F.lit(name).alias("table_name"), F.lit(not refused).alias("loaded"), "row_count"
@@ -178,8 +193,7 @@ def create_raw_tables(store: TableStore) -> None:
     """Create the three raw tables empty, under their fixed all-string schemas."""
     from nightledger.sources.tables import entity_schema
 
-    for entity, name in ENTITY_TABLES.items():
-        store.replace(name, store.spark.createDataFrame([], entity_schema(entity)))
+    store.replace_together({name: store.spark.createDataFrame([], entity_schema(entity)) for entity, name in ENTITY_TABLES.items()})
 
 
 def build_and_check(store: TableStore, relations: Relations) -> DataFrame:
@@ -206,3 +220,35 @@ def load_and_build(store: TableStore, lines: DataFrame) -> DataFrame:
     """
     load_raw_exports(store, lines)
     return build_and_check(store, stored_relations(store))
+
+
+def publish_staging_views(store: TableStore) -> str:
+    """Lasting views of the staging relations over the stored raw tables, in a namespace of their own, which is returned.
+
+    They hold no rows: a reloaded raw table shows in its view at once.
+    """
+    namespace = f"{store.namespace}_staging"
+    store.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    for view, (raw, spec) in staging.STAGED_TABLES.items():
+        store.spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{view}` AS {staging.staging_sql(f'`{store.namespace}`.`{raw}`', spec)}")
+    return namespace
+
+
+def restatement_report(stored: Relations, lines: DataFrame) -> DataFrame:
+    """Months and properties whose nights an export batch would change, with old and new figures.
+
+    The batch is merged on trial: nothing is written, and stored tables stay as they are.
+    """
+    from nightledger.operators.merges import merge_entity
+
+    records = batch_records(lines)
+    merged = Relations(*(merge_entity(stored.raw[name], records[entity], entity) for entity, name in ENTITY_TABLES.items()))
+    sides = []
+    for side, relations in (("before", stored), ("after", merged)):
+        nights = {x: F.col(f"{x}_room_nights") for x in ("available", "occupied")}
+        sides.append(build_mart(relations).select("month", "property_id", *(
+            (nights[x] if side == y else F.lit(0)).cast("long").alias(f"{x}_{y}") for x in nights for y in ("before", "after"))))
+    columns = ["available_before", "available_after", "occupied_before", "occupied_after"]
+    total = sides[0].unionByName(sides[1]).groupBy("month", "property_id").agg(*(F.sum(c).alias(c) for c in columns))
+    changed = total.where("available_before <> available_after OR occupied_before <> occupied_after")
+    return changed.select("*", *(safe_ratio(F.col(f"occupied_{side}"), F.col(f"available_{side}")).alias(f"rate_{side}") for side in ("before", "after")))

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from nightledger.operators import graph, intervals, merges, occupancy, quality, reports, spells, staging, stays
 from nightledger.plans import build
 from nightledger.plans.relations import Relations
-from nightledger.session import new_work_dir
+from nightledger.session import ensure_utc
 from nightledger.sources import exports
-from nightledger.sources.publish import TableStore
+from nightledger.sources.publish import TableStore, input_version
 from nightledger.sources.tables import ENTITY_TABLES, entity_schema, read_export_lines
 
 # Parameters of the parameterised jobs.
@@ -28,6 +28,8 @@ RETENTION_PARTITION_DAYS = 3650
 BACKFILL_FROM = dt.date(2024, 1, 1)
 BACKFILL_TO = dt.date(2024, 12, 1)
 EXPIRY_FROM, EXPIRY_TO = dt.date(2026, 7, 1), dt.date(2027, 6, 30)
+PUBLISHED_AT, TABLE_HOURS = dt.datetime(2026, 7, 8, tzinfo=dt.timezone.utc), 87_600
+EXPIRY_RUNS = [dt.datetime(2036, 7, *at, tzinfo=dt.timezone.utc) for at in ((4, 23, 59, 59), (5,), (6,))]
 FRESHNESS_AS_OF = "2026-07-08T00:00:00Z"
 FRESHNESS_MAX_AGE_HOURS = 48
 TOP_K = 10
@@ -404,9 +406,39 @@ def apply_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_mart_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the 2024 mart months one partition at a time, resumably."""
     r = _r(spark, tables_dir)
-    store = TableStore.fresh(spark, "backfill")
-    progress = f"{store.location}/_backfill_progress"
-    return build.backfill_months(store, r, BACKFILL_FROM, BACKFILL_TO, progress)
+    store = TableStore.lasting(spark, "backfill", input_version(spark, *r.raw.values()))
+    return build.backfill_months(store, r, BACKFILL_FROM, BACKFILL_TO, f"{store.location}/_backfill_progress")
+
+
+def expire_mart_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the mart with a lifetime of ten years, then expire it shortly before, at and after its end."""
+    store = TableStore.fresh(spark, "expiry")
+    build.publish_mart(store, build.build_mart(_r(spark, tables_dir)))
+    store.set_expiry(build.MART_TABLE, PUBLISHED_AT + dt.timedelta(hours=TABLE_HOURS))
+    rows = []
+    for as_of in EXPIRY_RUNS:
+        store.drop_expired(build.MART_TABLE, as_of)
+        there = store.exists(build.MART_TABLE)
+        rows.append((as_of.strftime("%Y-%m-%d %H:%M:%S"), there, store.read(build.MART_TABLE).count() if there else 0))
+    found = spark.createDataFrame(rows, "as_of string, table_exists boolean, row_count long")
+    return found.withColumn("as_of", F.col("as_of").cast("timestamp"))
+
+
+def publish_staging_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the staging relations as lasting views and report each of their columns as another session sees it."""
+    ensure_utc(spark)
+    namespace = build.publish_staging_views(_store_with_raw(spark, tables_dir, "staging"))
+    other, rows = spark.newSession(), []
+    for name in staging.STAGED_TABLES:
+        view = other.table(f"`{namespace}`.`{name}`")
+        filled = view.agg(*(F.count(c).alias(c) for c in view.columns)).first()
+        rows += [(name, k + 1, c, kind, filled[c]) for k, (c, kind) in enumerate(view.dtypes)]
+    return spark.createDataFrame(rows, "view_name string, position int, column_name string, column_type string, filled_rows long")
+
+
+def mart_restatement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published monthly figures that the export batch would restate, before it is accepted."""
+    return build.restatement_report(_r(spark, tables_dir), read_export_lines(spark, tables_dir))
 
 
 def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -504,14 +536,14 @@ FORECAST_AS_OF_MONTH = dt.date(2026, 7, 1)
 
 
 def occupancy_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Damped-trend forecast of the next three months' rate per property from mart history."""
+    """Forecast by exponential smoothing of the next three months' rate per property from mart history."""
     from nightledger.operators import models
 
     return models.occupancy_forecast(_r(spark, tables_dir).mart, FORECAST_AS_OF_MONTH)
 
 
 def cancellation_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cancellation probability of held-out stays from a logistic regression on stay attributes."""
+    """Cancellation probability of all stays from a logistic regression on stay attributes."""
     from nightledger.operators import models
 
     r = _r(spark, tables_dir)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from nightledger.sources.tables import ENTITY_COLUMNS
 
 _BLANK = r"(?U)^\s*$"
-_END_OF_LINE = "end of the export line"
 _EXPORT_DAY = r"exports/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 
@@ -42,12 +41,13 @@ def parse_json_line(line: Column | str = "line") -> Column:
     """The line's single JSON value as a VARIANT, NULL if the line is anything else.
 
     The variant parser stops after the first complete value. So the line is
-    parsed inside an array before a marker: only if nothing else stands on the
-    line does the marker come second and last.
+    parsed inside an array before a checksum of it, which no line can hold of
+    itself: only if nothing else stands on the line does that come second and last.
     """
     c = F.col(line) if isinstance(line, str) else line
-    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit(f',"{_END_OF_LINE}"]')))
-    whole = (F.try_variant_get(wrapped, "$[1]", "string") == _END_OF_LINE) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    end = F.sha2(c, 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), end, F.lit('"]')))
+    whole = (F.try_variant_get(wrapped, "$[1]", "string") == end) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 

@@ -1,12 +1,13 @@
 """Publishing round trips: atomic replace, reruns, retention, resumable backfill, strict load."""
 
+import collections
 import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from nightledger.plans import build
+from nightledger.plans import build, jobs
 from nightledger.plans.relations import Relations
 from nightledger.sources import exports
 from nightledger.sources.publish import TableStore
@@ -70,7 +71,8 @@ def test_backfill_resumes_only_uncommitted_months(spark, folder, tmp_path):
     result = _rows(build.backfill_months(store, r, dt.date(2024, 1, 1), dt.date(2024, 12, 1), progress))
     assert result == expected
     assert _files(store, "2024-03-01") == march_files
-    markers = sorted(f for f in os.listdir(progress) if not f.startswith("."))
+    (journal,) = os.listdir(progress)
+    markers = sorted(f for f in os.listdir(os.path.join(progress, journal)) if not f.startswith("."))
     assert markers == [f"month=2024-{m:02d}-01" for m in range(1, 13)]
 
 
@@ -159,3 +161,65 @@ def test_export_files_round_trip(spark, folder, tmp_path):
     assert sorted(tuple(r) for r in got) == sorted(
         (name, i + 1, text) for name, file_lines in expected.items() for i, text in enumerate(file_lines)
     )
+
+
+def test_tables_replaced_together_all_stay_if_one_fails(spark, folder):
+    store = TableStore.fresh(spark, "test_together")
+    build.adopt_raw_tables(store, folder)
+    names = ["raw_properties", "raw_rooms", "raw_tenancies"]
+    before = {n: (store.current_version(n), store.read(n).count()) for n in names}
+    tables = {n: store.read(n).limit(1) for n in names}
+    tables["raw_rooms"] = tables["raw_rooms"].withColumn("type", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        store.replace_together(tables)
+    assert {n: (store.current_version(n), store.read(n).count()) for n in names} == before
+    assert {n: spark.table(store.qualified(n)).count() for n in names} == {n: count for n, (_, count) in before.items()}
+
+
+def test_views_follow_the_record_after_a_stop(spark, folder, monkeypatch):
+    store = TableStore.fresh(spark, "test_stop")
+    build.adopt_raw_tables(store, folder)
+    monkeypatch.setattr(TableStore, "_point", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
+    with pytest.raises(RuntimeError):
+        store.replace_together({n: store.read(n).limit(2) for n in ("raw_rooms", "raw_properties")})
+    monkeypatch.undo()
+    assert spark.table(store.qualified("raw_rooms")).count() > 2
+    again = TableStore(spark, store.namespace, store.location)
+    assert [spark.table(again.qualified(n)).count() for n in ("raw_rooms", "raw_properties")] == [2, 2] == [again.read(n).count() for n in ("raw_rooms", "raw_properties")]
+
+
+def test_staging_views_equal_staging_and_follow_a_reload(spark, folder):
+    store = TableStore.fresh(spark, "test_views")
+    build.adopt_raw_tables(store, folder)
+    namespace, other = build.publish_staging_views(store), spark.newSession()
+    for name, df in Relations.from_folder(spark, folder).staged.items():
+        view = other.table(f"{namespace}.{name}")
+        assert view.dtypes == df.dtypes
+        assert collections.Counter(map(tuple, view.collect())) == collections.Counter(map(tuple, df.collect()))
+    store.replace("raw_rooms", store.read("raw_rooms").limit(3))
+    assert other.table(f"{namespace}.stg_rooms").count() == 3
+
+
+def test_mart_expires_at_the_end_of_its_lifetime(spark, folder):
+    rows = jobs.expire_mart_table(spark, folder).orderBy("as_of").collect()
+    count = build.build_mart(Relations.from_folder(spark, folder)).count()
+    assert [(r["table_exists"], r["row_count"]) for r in rows] == [(True, count), (False, 0), (False, 0)]
+
+
+def test_restatement_lists_exactly_the_figures_that_change(spark, folder):
+    r = Relations.from_folder(spark, folder)
+    total = {}
+    for side, mart in enumerate((build.build_mart(r), jobs.incremental_mart_refresh(spark, folder))):
+        for x in mart.collect():
+            entry = total.setdefault((x["month"], x["property_id"]), [[0, 0], [0, 0]])[side]
+            entry[0] += x["available_room_nights"]
+            entry[1] += x["occupied_room_nights"]
+    rate = lambda x: x[1] / x[0] if x[0] else None
+    want = {(*key, a[0], b[0], a[1], b[1], rate(a), rate(b)) for key, (a, b) in total.items() if a != b}
+    assert {tuple(x) for x in jobs.mart_restatement_report(spark, folder).collect()} == want and want
+
+
+def test_a_finished_backfill_is_found_again(spark, folder, monkeypatch):
+    first = _rows(jobs.backfill_mart_months(spark, folder))
+    monkeypatch.setattr(build, "mart_of_months", None)
+    assert _rows(jobs.backfill_mart_months(spark, folder)) == first

@@ -85,3 +85,10 @@ def test_stay_revisions(spark):
     assert merges.stay_revision_audit(stored, exported).first().asDict() == {
         "tenancy_id": "s", "versions": 3, "stored_versions": 2, "exported_versions": 2, "room_changed": False, "tenant_changed": True,
         "check_in_changed": False, "check_out_changed": False, "status_changed": False}
+
+
+def test_text_after_a_json_value_is_malformed(spark):
+    # Made-up lines that try to close the line themselves.
+    ends = ['{"_id":"a"},"end of the export line"] x', '{"_id":"a"},"x"]', '{"_id":"a"} {}', '{"_id":"a"}']
+    lines = spark.createDataFrame([(x,) for x in ends], "line string")
+    assert [r[0] for r in lines.select(exports.parse_json_line().isNull()).collect()] == [True, True, True, False]
