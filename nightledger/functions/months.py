@@ -58,3 +58,8 @@ def last_day_bit(month: Column) -> Column:
     """Mask holding only the month's last day."""
     d = F.dayofmonth(F.last_day(month))
     return _shl(d - F.lit(1))
+
+
+def mask_dates(month: Column, mask: Column) -> Column:
+    """The days in a mask, as an array of dates."""
+    return F.filter(F.sequence(month, F.last_day(month)), lambda _, i: mask.bitwiseAND(_shl(i)) != 0)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.functions.months import explode_months, mask_dates
 from nightledger.functions.parsing import utc_date
 
 ROOM_DAY_KEYS = ["calendar_date", "property_id", "property_name", "city", "room_id"]
@@ -174,28 +175,20 @@ def available_room_days(inventory: DataFrame) -> DataFrame:
 def match_stays(inventory: DataFrame, stays: DataFrame) -> DataFrame:
     """Each available room-day with every active stay of its room covering it.
 
-    Stays are clipped to their room's availability envelope and expanded into
-    their own days, then joined to the room-days on (room_id, calendar_date): a
-    pure equi-join whose work is linear in its output, however many stays a
-    room has. Vacant days keep NULL stay dates.
+    Windows and stays meet by room and month, as day masks, and days are unpacked
+    only after the join, so no room-day is shuffled. Each month of a room also has
+    an entry without dates for the days that no stay covers; repeated window rows
+    each keep their days.
     """
     windows = room_windows(inventory)
-    room_days = windows.select(
-        F.explode(F.sequence("first_day", "last_day")).alias("calendar_date"),
-        "property_id",
-        "property_name",
-        "city",
-        "room_id",
-    )
     clipped = clip_stays_to_rooms(stays, room_envelopes(windows), keep=["check_in_date", "check_out_date"])
-    stay_days = clipped.select(
-        "room_id",
-        F.explode(F.sequence("first_day", "last_day")).alias("calendar_date"),
-        "check_in_date",
-        "check_out_date",
-    )
-    return room_days.join(stay_days, ["room_id", "calendar_date"], "left").select(
-        *ROOM_DAY_KEYS, "check_in_date", "check_out_date"
+    stayed = explode_months(clipped, "first_day", "last_day", mask_col="stay_mask").drop("first_day", "last_day")
+    vacant = stayed.groupBy("room_id", "month").agg(F.bitwise_not(F.bit_or("stay_mask")).alias("stay_mask"))
+    available = explode_months(windows, "first_day", "last_day")
+    matched = available.join(stayed.unionByName(vacant, allowMissingColumns=True), ["room_id", "month"], "left")
+    days = F.col("mask").bitwiseAND(F.coalesce("stay_mask", "mask"))
+    return matched.select(
+        F.explode(mask_dates(F.col("month"), days)).alias("calendar_date"), *ROOM_DAY_KEYS[1:], "check_in_date", "check_out_date"
     )
 
 

@@ -8,7 +8,7 @@ relation for all row-level checks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.occupancy import MART_COLUMNS
@@ -230,12 +230,36 @@ def _count_of(df: DataFrame, name: str) -> DataFrame:
     )
 
 
-def run_checks(staged: dict[str, DataFrame], mart: DataFrame, expected_bounds: DataFrame, strict: bool = False) -> DataFrame:
+def mart_measures() -> list[Column]:
+    """Aggregates of the mart that its checks need: failing rows of each check, and the first and last month."""
+    failing = {f"not_null_mart_{c}": F.col(c).isNull() for c in MART_REQUIRED} | {
+        "assert_occupancy_rate_in_range": (F.col("occupancy_rate") < 0) | (F.col("occupancy_rate") > 1),
+        "assert_occupied_not_greater_than_available": F.col("occupied_room_nights") > F.col("available_room_nights"),
+    }
+    bounds = {"actual_min_month": F.min("month"), "actual_max_month": F.max("month")}
+    return [F.count_if(p).cast("long").alias(n) for n, p in failing.items()] + [b.cast("string").alias(n) for n, b in bounds.items()]
+
+
+def _mart_checks(measured: DataFrame, expected_bounds: DataFrame, strict: bool) -> DataFrame:
+    """The mart's checks from the one row of ``mart_measures``."""
+    counted = [c for c in measured.columns if not c.startswith("actual_")]
+    stacked = measured.unionByName(expected_bounds.select(*(F.col(c).cast("string").alias(c) for c in expected_bounds.columns)), allowMissingColumns=True)
+    both = stacked.agg(*(F.max(c).alias(c) for c in stacked.columns))
+    sides = [(F.col(f"actual_{m}_month"), F.col(f"expected_{m}_month")) for m in ("min", "max")]
+    differs = [~a.eqNullSafe(b) if strict else F.coalesce(a != b, F.lit(False)) for a, b in sides]
+    failures = {c: F.col(c) for c in counted} | {"assert_mart_covers_availability_period": (differs[0] | differs[1]).cast("long")}
+    rows = F.array(*(F.struct(F.lit(n).alias("check_name"), f.alias("failures")) for n, f in failures.items()))
+    return both.select(F.inline(rows))
+
+
+def run_checks(staged: dict[str, DataFrame], mart: DataFrame, expected_bounds: DataFrame, strict: bool = False,
+               measured: DataFrame | None = None) -> DataFrame:
     """The 22 checks over staging and the mart: (check_name, failures, passed).
 
     Row-level checks share one aggregate per relation; the key, reference and
     value checks are grouped counts; the coverage check compares two one-row
-    aggregates. The result is 22 rows in a fixed order.
+    aggregates. The result is 22 rows in a fixed order. ``measured`` is the row of
+    ``mart_measures`` if it was taken already; the mart is not read then.
     """
     props, rooms, stays = staged["stg_properties"], staged["stg_rooms"], staged["stg_tenancies"]
     parts = [
@@ -251,17 +275,7 @@ def run_checks(staged: dict[str, DataFrame], mart: DataFrame, expected_bounds: D
         _count_of(check_unique(stays, "tenancy_id"), "unique_stg_tenancies_tenancy_id"),
         _count_of(check_relationships(stays, "room_id", rooms, "room_id"), "relationships_stg_tenancies_room_id"),
         _count_of(check_accepted_values(stays, "status", ACCEPTED_STATUSES), "accepted_values_stg_tenancies_status"),
-        _counts_row(
-            mart,
-            {
-                **{f"not_null_mart_{c}": F.col(c).isNull() for c in MART_REQUIRED},
-                "assert_occupancy_rate_in_range": (F.col("occupancy_rate") < 0) | (F.col("occupancy_rate") > 1),
-                "assert_occupied_not_greater_than_available": F.col("occupied_room_nights")
-                > F.col("available_room_nights"),
-            },
-        ),
-        _count_of(period_coverage(expected_bounds, actual_month_bounds(mart), strict),
-                  "assert_mart_covers_availability_period"),
+        _mart_checks(mart.agg(*mart_measures()) if measured is None else measured, expected_bounds, strict),
     ]
     out = parts[0]
     for p in parts[1:]:

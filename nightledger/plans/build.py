@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.parsing import safe_ratio
@@ -22,15 +22,16 @@ from nightledger.sources.publish import TableStore, changed_months, input_versio
 from nightledger.sources.tables import ENTITY_COLUMNS, ENTITY_TABLES
 
 MART_TABLE = "mart_monthly_property_occupancy"
+ARCHIVE_TABLE = "export_archive"
 
 
 def build_mart(relations: Relations) -> DataFrame:
     return relations.mart.select(*MART_COLUMNS)
 
 
-def publish_mart(store: TableStore, mart: DataFrame) -> DataFrame:
+def publish_mart(store: TableStore, mart: DataFrame, measure: tuple[Observation, list[Column]] | None = None) -> DataFrame:
     """Replace the published mart whole: month partitions, files clustered by property."""
-    store.replace(MART_TABLE, mart.select(*MART_COLUMNS), partition_by="month", cluster_by="property_id")
+    store.replace(MART_TABLE, mart.select(*MART_COLUMNS), partition_by="month", cluster_by="property_id", measure=measure)
     return store.read(MART_TABLE)
 
 
@@ -43,8 +44,10 @@ def adopt_raw_tables(store: TableStore, tables_dir: str) -> None:
             store.adopt(name, table_path(tables_dir, name), ENTITY_COLUMNS[entity])
 
 
-def stored_relations(store: TableStore) -> Relations:
-    return Relations(store.read("raw_properties"), store.read("raw_rooms"), store.read("raw_tenancies"))
+def stored_relations(store: TableStore, versions: dict[str, dict] | None = None) -> Relations:
+    """The stored raw tables, as they are now or in the given versions."""
+    versions = versions or store.versions(list(ENTITY_TABLES.values()))
+    return Relations(*(store.read_version(versions[name]) for name in ENTITY_TABLES.values()))
 
 
 def apply_retention(store: TableStore, as_of: dt.date, partition_days: int = 3650) -> DataFrame:
@@ -76,13 +79,17 @@ def _progress_fs(spark: SparkSession, folder: str):
     return jvm, fs
 
 
-def mart_of_months(relations: Relations, first: dt.date, last: dt.date) -> DataFrame:
-    """The mart's rows of a range of months; windows are cut to it first, so no other month is computed."""
+def mart_of_months(relations: Relations, months: list[dt.date]) -> DataFrame:
+    """The mart's rows of some months, at least one; no other month is computed.
+
+    Windows are cut to the range of the months. Spark moves the filter on months
+    down to where windows and stays are divided by month, before any shuffle of these.
+    """
     inside = relations.inventory.withColumns({
-        "lease_start_date": F.greatest("lease_start_date", F.lit(first)),
-        "last_available_date": F.least("last_available_date", F.last_day(F.lit(last))),
+        "lease_start_date": F.greatest("lease_start_date", F.lit(min(months))),
+        "last_available_date": F.least("last_available_date", F.last_day(F.lit(max(months)))),
     })
-    return occupancy.monthly_occupancy(inside, relations.stays).select(*MART_COLUMNS)
+    return occupancy.monthly_occupancy(inside, relations.stays).where(F.col("month").isin(months)).select(*MART_COLUMNS)
 
 
 def backfill_months(
@@ -104,7 +111,7 @@ def backfill_months(
     open_months = [m for m, path in marker.items() if not fs.exists(path)]
     if open_months:
         checkpoint_root(spark)
-        rows = mart_of_months(relations, open_months[0], open_months[-1]).checkpoint(eager=True)
+        rows = mart_of_months(relations, open_months).checkpoint(eager=True)
         for month in open_months:
             store.overwrite_partition(MART_TABLE, rows.where(F.col("month") == F.lit(month)).sortWithinPartitions("property_id"), "month", month.isoformat())
             fs.create(marker[month], False).close()
@@ -132,9 +139,14 @@ def merge_batch(store: TableStore, lines: DataFrame, entities: list[str] | None
         classified.unpersist()
 
 
-def refresh_changed_months(store: TableStore, new_mart: DataFrame) -> list[dt.date]:
-    """Rewrite only the mart months whose rows changed; drop months that vanished."""
+def refresh_changed_months(store: TableStore, new_mart: DataFrame, within: list[dt.date] | None = None) -> list[dt.date]:
+    """Rewrite only the mart months whose rows changed; drop months that vanished.
+
+    ``within`` names the months that ``new_mart`` covers, if not all.
+    """
     old = store.read(MART_TABLE)
+    if within is not None:
+        old = old.where(F.col("month").isin(within))
     # The new mart is read three times below; a reliable checkpoint in the
     # shared checkpoint folder computes it once and survives executor loss.
     checkpoint_root(store.spark)
@@ -157,12 +169,60 @@ def refresh_changed_months(store: TableStore, new_mart: DataFrame) -> list[dt.da
     return months
 
 
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Distinct rows that stand on one side only."""
+    sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    return sides.groupBy(*old.columns).agg(F.min("is_new").alias("a"), F.max("is_new").alias("b")).where("a = b").drop("a", "b")
+
+
+def affected_months(old: Relations, new: Relations) -> list[dt.date]:
+    """Months whose mart rows can differ between two versions of the raw tables.
+
+    Only rooms whose windows or stays differ are divided by month, and their day
+    masks compared: a lease made longer affects the months added. One value per
+    month reaches the driver.
+    """
+    moved = [_differences(*(intervals.room_windows(r.inventory) for r in (old, new))), _differences(old.stays, new.stays)]
+    rooms = moved[0].select(F.col("room_id").alias("moved_id")).union(moved[1].select("room_id")).distinct()
+    masks = []
+    for r in (old, new):
+        inventory, stays = (df.join(rooms, df["room_id"].eqNullSafe(rooms["moved_id"]), "left_semi") for df in (r.inventory, r.stays))
+        masks.append(occupancy.room_month_masks(inventory, stays))
+    return sorted(r["month"] for r in _differences(*masks).select("month").distinct().collect())
+
+
+def publish_stored_mart(store: TableStore) -> DataFrame:
+    """Publish the mart of the stored raw tables, keeping with it which versions of them it shows."""
+    versions = store.versions(list(ENTITY_TABLES.values()))
+    publish_mart(store, build_mart(stored_relations(store, versions)))
+    store.note_inputs(MART_TABLE, versions)
+    return store.read(MART_TABLE)
+
+
+def refresh_mart(store: TableStore) -> list[dt.date]:
+    """Bring the published mart up to date with the stored raw tables, computing only affected months.
+
+    These follow from the versions that the mart was computed from, so a refresh
+    that was stopped is made up for by the next. A mart without such a note is
+    compared whole.
+    """
+    versions, shown = store.versions(list(ENTITY_TABLES.values())), store.inputs(MART_TABLE)
+    current = stored_relations(store, versions)
+    if shown is None:
+        changed = refresh_changed_months(store, build_mart(current))
+    else:
+        months = affected_months(stored_relations(store, shown), current)
+        changed = refresh_changed_months(store, mart_of_months(current, months), months) if months else []
+    store.note_inputs(MART_TABLE, versions)
+    return changed
+
+
 def incremental_refresh(store: TableStore, lines: DataFrame) -> DataFrame:
     """Merge a batch into the raw tables and refresh only the affected mart months."""
     if not store.exists(MART_TABLE):
-        publish_mart(store, build_mart(stored_relations(store)))
+        publish_stored_mart(store)
     merge_batch(store, lines)
-    refresh_changed_months(store, build_mart(stored_relations(store)))
+    refresh_mart(store)
     return store.read(MART_TABLE)
 
 
@@ -199,11 +259,38 @@ def create_raw_tables(store: TableStore) -> None:
 def build_and_check(store: TableStore, relations: Relations) -> DataFrame:
     """Stage, publish the mart, then evaluate all 22 checks against what was published.
 
-    A failing staging check does not stop the build; every check is reported.
+    The mart's rows are checked while they are written. A failing staging check
+    does not stop the build; every check is reported.
     """
     staging.publish_staging_views(relations.properties, relations.rooms, relations.tenancies)
-    published = publish_mart(store, build_mart(relations))
-    return quality.run_checks(relations.staged, published, intervals.expected_month_bounds(relations.windows))
+    observation, measures = Observation("mart checks"), quality.mart_measures()
+    published = publish_mart(store, build_mart(relations), (observation, measures))
+    schema = published.agg(*measures).schema
+    found = observation.get
+    measured = store.spark.createDataFrame([tuple(found[c] for c in schema.names)], schema)
+    return quality.run_checks(relations.staged, published, intervals.expected_month_bounds(relations.windows), measured=measured)
+
+
+def archive_lines(store: TableStore, lines: DataFrame) -> DataFrame:
+    """Add delivered export lines to the archive and return it, each line marked as a first or a repeated delivery.
+
+    Every line is kept as it came, blank and defective ones too, and archived rows
+    never change. A line already archived from the same place of the same file is
+    not added again. Whether a text came first is found on reading, as a file that
+    lands late may hold the earlier delivery.
+    """
+    place = ["file_name", "line_no", "checksum"]
+    arrived = lines.select(
+        "file_name", "line_no", F.regexp_extract("file_name", r"exports/([^/]+)/", 1).alias("batch_id"),
+        exports.line_entity().alias("entity"), F.col("file_time").alias("ingested_at"), F.sha2("line", 256).alias("checksum"), "line")
+    if not store.exists(ARCHIVE_TABLE):
+        store.replace(ARCHIVE_TABLE, arrived.limit(0))
+    store.append(ARCHIVE_TABLE, arrived.join(store.read(ARCHIVE_TABLE).select(*place), place, "left_anti"))
+    archive = store.read(ARCHIVE_TABLE)
+    # The first delivery of each text is joined by its place, so a text that a third of all lines share is no hot key.
+    first = archive.groupBy("entity", "checksum").agg(F.min(F.struct("ingested_at", "file_name", "line_no")).alias("at"))
+    first = first.select("at.file_name", "at.line_no", "checksum", F.lit(True).alias("first_delivery"))
+    return archive.join(first, place, "left").select(*archive.columns, F.coalesce("first_delivery", F.lit(False)).alias("first_delivery"))
 
 
 def publish_quarantine(store: TableStore, quarantined: DataFrame) -> DataFrame:

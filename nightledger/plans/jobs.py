@@ -447,6 +447,16 @@ def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build.incremental_refresh(store, read_export_lines(spark, tables_dir))
 
 
+def archive_export_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every delivered export line with its batch and checksum, and mark repeated deliveries.
+
+    The archive lasts: with the same input a later call finds it and adds nothing.
+    """
+    ensure_utc(spark)
+    lines = read_export_lines(spark, tables_dir)
+    return build.archive_lines(TableStore.lasting(spark, "archive", input_version(spark, lines)), lines).drop("line")
+
+
 def load_raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict all-or-nothing load of the export batch into the raw tables."""
     store = _store_with_raw(spark, tables_dir, "load")

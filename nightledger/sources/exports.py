@@ -11,7 +11,7 @@ once into a VARIANT and every check is a built-in expression over it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.sources.tables import ENTITY_COLUMNS
@@ -151,40 +151,51 @@ def export_arrival_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_file_lines(files: DataFrame) -> DataFrame:
-    """Whole export files (path, file_time, text) as numbered lines.
+def file_lines(reader, path: str) -> DataFrame:
+    """Unparsed lines of the text files under ``path``, each with its file and the start of its file split.
 
-    ``file_name`` is the path from its ``exports/`` folder on; lines are numbered
-    from 1, and one final newline ends the file without starting a line.
+    ``reader`` is ``spark.read`` or ``spark.readStream``. Large files are read by
+    several tasks. A file's landing time is its modification time.
     """
-    name = F.regexp_extract(F.col("path"), r"(exports/.*)$", 1)
-    name = F.when(name != "", name).otherwise(F.col("path"))
-    body = F.regexp_replace(F.col("text"), r"\n$", "")
-    return files.select(
-        name.alias("file_name"), "file_time", F.posexplode(F.split(body, "\n")).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line", "file_time")
+    lines = reader.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true").load(path)
+    return lines.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("file_time"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
+    )
 
 
-def read_export_files(spark, path: str) -> DataFrame:
-    """Read newline-delimited JSON export files under ``path`` as export lines.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Export lines from ``file_lines``, numbered from 1 in each file.
 
-    Each file is read whole so its lines can be numbered; a file's landing time
-    is its modification time. Lines stay unparsed text: validation and typing
-    are ``classify_lines`` and ``parse_entity_lines``, never the lenient JSON
-    reader.
+    A line's number is its place in its split plus the lines of the splits before
+    it, so only one count per split is brought together. ``file_name`` is the path
+    from its ``exports/`` folder on. Counting reads the files a second time; should
+    they be split differently then, the job fails rather than number them wrongly.
     """
-    files = (
-        spark.read.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("file_time"),
-            F.col("value").alias("text"),
-        )
+    split = ["path", "split_start", "task"]
+    placed = lines.select("*", F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("place"))
+    counted = placed.groupBy(*split).agg(F.min("place").alias("first_place"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+    numbered = placed.join(counted.select(*split, (before - F.col("first_place") + 1).alias("shift")), split, "left")
+    name = F.regexp_extract("path", r"(exports/.*)$", 1)
+    return numbered.select(
+        F.when(name != "", name).otherwise(F.col("path")).alias("file_name"),
+        F.coalesce(F.col("place") + F.col("shift"), F.raise_error(F.lit("export files were split differently while their lines were counted")).cast("long")).alias("line_no"),
+        "line",
+        "file_time",
     )
-    return split_file_lines(files)
+
+
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Newline-delimited JSON export files under ``path`` as export lines.
+
+    Lines stay unparsed text: validation and typing are ``classify_lines`` and
+    ``parse_entity_lines``, never the lenient JSON reader.
+    """
+    return number_lines(file_lines(spark.read, path))
 
 
 # Reference SQL (DuckDB dialect) over the ``export_lines`` table, using DuckDB's
@@ -248,6 +259,10 @@ EXPORT_KEY_DRIFT_SQL = f"""WITH {EXPORT_LINE_RELATIONS_SQL}
 SELECT entity, k AS key_name, count(*) AS lines, list_contains({_known_keys_sql()}, k) AS known
 FROM (SELECT DISTINCT file_name, line_no, entity, k FROM object_keys)
 GROUP BY ALL"""
+ARCHIVE_EXPORT_BATCHES_SQL = r"""
+SELECT file_name, line_no, regexp_extract(file_name, 'exports/([^/]+)/', 1) AS batch_id, entity, file_time AS ingested_at, sha256(line) AS checksum,
+       row_number() OVER (PARTITION BY entity, line ORDER BY file_time, file_name, line_no) = 1 AS first_delivery
+FROM (SELECT *, split_part(regexp_extract(file_name, '[^/]*$'), '-', 1) AS entity FROM export_lines)"""
 EXPORT_ARRIVAL_REPORT_SQL = r"""
 SELECT split_part(regexp_extract(file_name, '[^/]*$'), '-', 1) AS entity,
        CAST(regexp_extract(file_name, 'exports/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS export_day,

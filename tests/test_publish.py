@@ -7,11 +7,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from nightledger.operators import intervals, quality
 from nightledger.plans import build, jobs
 from nightledger.plans.relations import Relations
 from nightledger.sources import exports
 from nightledger.sources.publish import TableStore
-from nightledger.sources.tables import read_export_lines
+from nightledger.sources.tables import entity_schema, read_export_lines
 
 
 @pytest.fixture(scope="module")
@@ -223,3 +224,81 @@ def test_a_finished_backfill_is_found_again(spark, folder, monkeypatch):
     first = _rows(jobs.backfill_mart_months(spark, folder))
     monkeypatch.setattr(build, "mart_of_months", None)
     assert _rows(jobs.backfill_mart_months(spark, folder)) == first
+
+
+def test_refresh_computes_only_affected_months_and_makes_up_for_a_stop(spark, folder, monkeypatch):
+    store = TableStore.fresh(spark, "test_affected")
+    build.adopt_raw_tables(store, folder)
+    before = {tuple(r) for r in build.publish_stored_mart(store).collect()}
+    check_in = F.get_json_object("line", "$.checkInDate")
+    lines = read_export_lines(spark, folder).where(F.col("file_name").contains("tenancies") & (check_in >= "2026-05-01"))
+    build.merge_batch(store, lines)
+    computed, real = [], build.mart_of_months
+
+    def stop(relations, months):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(build, "mart_of_months", stop)
+    with pytest.raises(RuntimeError):
+        build.refresh_mart(store)
+    monkeypatch.setattr(build, "mart_of_months", lambda relations, months: computed.extend(months) or real(relations, months))
+    build.refresh_mart(store)
+    after = {tuple(r) for r in build.build_mart(build.stored_relations(store)).collect()}
+    assert {tuple(r) for r in store.read(build.MART_TABLE).collect()} == after != before
+    assert {r[0] for r in before ^ after} <= set(computed) < {r[0] for r in after}
+    assert build.refresh_mart(store) == []
+
+
+def test_a_longer_lease_affects_only_the_months_added(spark):
+    def relations(lease_end, check_out):
+        rows = {
+            "properties": [("p1", "P", "X", "2030-01-01", lease_end, None, None)],
+            "rooms": [("r1", "p1", "1", "standard", None, None)] * 2,
+            "tenancies": [("s1", "r1", "u1", "2030-02-03", check_out, "active", None)],
+        }
+        return Relations(*(spark.createDataFrame(r, entity_schema(e)) for e, r in rows.items()))
+
+    old = relations("2030-03-31", "2030-02-10")
+    assert build.affected_months(old, old) == []
+    assert build.affected_months(old, relations("2030-05-10", "2030-02-10")) == [dt.date(2030, 4, 1), dt.date(2030, 5, 1)]
+    assert build.affected_months(old, relations("2030-03-31", "9999-12-31")) == [dt.date(2030, 2, 1), dt.date(2030, 3, 1)]
+
+
+def test_large_export_files_are_read_in_splits_with_right_line_numbers(spark, tmp_path):
+    want = set()
+    for name, count in (("rooms-0", 5000), ("rooms-1", 3), ("rooms-2", 0)):
+        path = tmp_path / "exports" / "2030-01-01" / f"{name}.jsonl"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        lines = ["" if k % 7 == 0 else f"{k}\r" if k % 5 == 0 else "\u00e9" * (k % 90) + str(k) for k in range(count)]
+        path.write_bytes("\n".join(lines).encode() + (b"\n" if count == 3 else b""))
+        want |= {(f"exports/2030-01-01/{name}.jsonl", k + 1, line) for k, line in enumerate(lines)}
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert exports.file_lines(spark.read, str(tmp_path)).rdd.getNumPartitions() > 5
+        got = exports.read_export_files(spark, str(tmp_path)).select("file_name", "line_no", "line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_archive_keeps_every_line_once_and_knows_repeats_across_batches(spark):
+    store = TableStore.fresh(spark, "test_archive")
+    schema = "file_name string, line_no long, line string, file_time timestamp"
+    day = lambda d: dt.datetime(2030, 1, d)
+    late = [("exports/2030-01-02/rooms-0.jsonl", 1, "{}", day(2)), ("exports/2030-01-02/rooms-0.jsonl", 2, "", day(2)), ("exports/2030-01-02/rooms-0.jsonl", 3, "", day(2))]
+    early = [("exports/2030-01-01/rooms-0.jsonl", 1, "{}", day(1)), ("exports/2030-01-01/properties-0.jsonl", 1, "{}", day(3))]
+    mark = lambda df: {(r["batch_id"], r["entity"], r["line_no"], r["line"]): r["first_delivery"] for r in df.collect()}
+    first = mark(build.archive_lines(store, spark.createDataFrame(late, schema)))
+    assert first == {("2030-01-02", "rooms", 1, "{}"): True, ("2030-01-02", "rooms", 2, ""): True, ("2030-01-02", "rooms", 3, ""): False}
+    files = set(store.read(build.ARCHIVE_TABLE).inputFiles())
+    both = build.archive_lines(store, spark.createDataFrame(early + late, schema))
+    assert both.count() == 5 and files <= set(both.inputFiles())
+    assert mark(both) == {**first, ("2030-01-02", "rooms", 1, "{}"): False, ("2030-01-01", "rooms", 1, "{}"): True, ("2030-01-01", "properties", 1, "{}"): True}
+
+
+def test_checks_taken_while_writing_equal_those_of_the_stored_mart(spark, folder):
+    store = TableStore.fresh(spark, "test_measured")
+    r = Relations.from_folder(spark, folder)
+    written = _rows(build.build_and_check(store, r))
+    assert written == _rows(quality.run_checks(r.staged, store.read(build.MART_TABLE), intervals.expected_month_bounds(r.windows)))
