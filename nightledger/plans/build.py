@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.functions.months import explode_months
 from nightledger.functions.parsing import safe_ratio
 from nightledger.operators import intervals, occupancy, quality, staging
 from nightledger.operators.occupancy import MART_COLUMNS
@@ -169,26 +170,30 @@ def refresh_changed_months(store: TableStore, new_mart: DataFrame, within: list[
     return months
 
 
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Distinct rows that stand on one side only."""
+def _moved(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Distinct rows that stand on one side only; ``is_new`` says on which."""
     sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    return sides.groupBy(*old.columns).agg(F.min("is_new").alias("a"), F.max("is_new").alias("b")).where("a = b").drop("a", "b")
+    return sides.groupBy(*old.columns).agg(F.min("is_new").alias("is_new"), F.max("is_new").alias("last")).where("is_new = last").drop("last")
+
+
+def _months_moved(moved: DataFrame, keys: list[str]) -> DataFrame:
+    """Months in which the days of the old rows differ from those of the new ones, for any value of the keys."""
+    days = lambda is_new: F.coalesce(F.bit_or(F.when(F.col("is_new") == is_new, F.col("mask"))), F.lit(0))
+    months = explode_months(moved, "first_day", "last_day").groupBy("month", *keys).agg(days(False).alias("before"), days(True).alias("after"))
+    return months.where("before <> after").select("month")
 
 
 def affected_months(old: Relations, new: Relations) -> list[dt.date]:
     """Months whose mart rows can differ between two versions of the raw tables.
 
-    Only rooms whose windows or stays differ are divided by month, and their day
-    masks compared: a lease made longer affects the months added. One value per
-    month reaches the driver.
+    Only windows and stays that stand in one version alone are divided by month,
+    and their days compared: where these are equal, so is the mart, and a lease
+    made longer affects the months added. One value per month reaches the driver.
     """
-    moved = [_differences(*(intervals.room_windows(r.inventory) for r in (old, new))), _differences(old.stays, new.stays)]
-    rooms = moved[0].select(F.col("room_id").alias("moved_id")).union(moved[1].select("room_id")).distinct()
-    masks = []
-    for r in (old, new):
-        inventory, stays = (df.join(rooms, df["room_id"].eqNullSafe(rooms["moved_id"]), "left_semi") for df in (r.inventory, r.stays))
-        masks.append(occupancy.room_month_masks(inventory, stays))
-    return sorted(r["month"] for r in _differences(*masks).select("month").distinct().collect())
+    windows = [intervals.room_windows(r.inventory) for r in (old, new)]
+    stays = intervals.clip_stays_to_rooms(_moved(old.stays, new.stays), intervals.room_envelopes(windows[0].union(windows[1])), keep=["is_new"])
+    months = _months_moved(_moved(*windows), ["room_id", *occupancy.GROUP_KEYS]).union(_months_moved(stays, ["room_id"]))
+    return sorted(r["month"] for r in months.distinct().collect())
 
 
 def publish_stored_mart(store: TableStore) -> DataFrame:
