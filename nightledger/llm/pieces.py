@@ -6,8 +6,8 @@ the pair decides which candidate merges are skipped: the text is cut in another
 way for another seed, in the same way for the same seed, and always decodes to
 itself. Models see varied cuts of frequent words, which makes them robust.
 
-A merge never spans the space before a word, so each different word of a batch
-is cut once. Words are cut together, a merge of each at a time, by array
+A merge never spans the space before a word. Each occurrence of a word draws one of
+many variants of the seed, and a batch cuts each word once for each variant drawn. Words are cut together, a merge of each at a time, by array
 operations; very long ones by an agenda of their own.
 """
 
@@ -27,8 +27,9 @@ from sentencepiece import SentencePieceProcessor
 from nightledger.llm.words import SPACED, hash_runs, mix, pieces
 
 DROPOUT = 0.1
-#: Texts are dealt to so many variants of the seed, so that a corpus holds several cuts of a word.
-VARIANTS = 4
+#: Each occurrence of a word draws one of so many variants of the seed. More would hardly add cuts: at a dropout of 0.1,
+#: most variants leave a word in its plain form or skip a single merge.
+VARIANTS = 64
 LONG_WORD = 48
 #: Larger than elsewhere, since more words of a larger piece are alike.
 PIECE_BYTES = 12 << 20
@@ -205,8 +206,8 @@ def _runs(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(begins - before, sizes) + np.arange(int(sizes.sum()))
 
 
-def encode(texts: pa.Array, vocabulary: Vocabulary, seeds: np.ndarray, dropout: float = DROPOUT) -> pa.ListArray:
-    """The piece numbers of each text. A null or empty text has none. ``seeds`` has a number for each text."""
+def encode(texts: pa.Array, vocabulary: Vocabulary, seed: int, dropout: float = DROPOUT) -> pa.ListArray:
+    """The piece numbers of each text. A null or empty text has none."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     empty = np.asarray(pc.equal(texts, b""))
     texts = pc.if_else(pc.equal(texts, b""), texts, pc.binary_join_element_wise(pa.scalar(b" ", pa.large_binary()), texts, pa.scalar(b"", pa.large_binary())))
@@ -222,8 +223,11 @@ def encode(texts: pa.Array, vocabulary: Vocabulary, seeds: np.ndarray, dropout:
     start = np.flatnonzero(begins)
     length = np.diff(np.append(start, len(data)))
     first = np.searchsorted(start, at)
-    # A word is told by its bytes and its text's seed.
-    keys = hash_runs(data, start, SPACED.raw) ^ np.repeat(mix(seeds.astype(np.uint64) + np.uint64(1)), np.diff(first))
+    # A word is told by its bytes and its variant, which the text's length and the word's place decide.
+    drawn = np.zeros(len(start), np.uint64)
+    if dropout:
+        drawn = mix(np.repeat(mix(np.diff(at).astype(np.uint64)) - at[:-1].astype(np.uint64), np.diff(first)) + start.astype(np.uint64)) % np.uint64(VARIANTS)
+    keys = hash_runs(data, start, SPACED.raw) ^ mix(np.uint64(seed) * np.uint64(VARIANTS) + drawn + np.uint64(1))
     words, shown, which = np.unique(keys, return_index=True, return_inverse=True)
     content = data[_runs(start[shown], length[shown])]
     leads = np.append(0, np.cumsum((content & 0xC0) != 0x80))
@@ -260,8 +264,7 @@ def encode_texts(docs: DataFrame, model: bytes, seed: int = 0, dropout: float =
         for batch in batches:
             for piece in pieces(batch.rename_columns([str(k) for k in range(batch.num_columns)]), str(position), PIECE_BYTES):
                 texts = piece.column(position)
-                sizes = np.asarray(pc.binary_length(texts).fill_null(0), np.uint64)
-                ids = encode(texts, vocabulary, np.uint64(seed) * np.uint64(VARIANTS) + mix(sizes) % np.uint64(VARIANTS), dropout)
+                ids = encode(texts, vocabulary, seed, dropout)
                 more = [ids]
                 if check:
                     more.append(pc.equal(decode(ids, vocabulary), texts.cast(pa.binary()).fill_null(b"")))
