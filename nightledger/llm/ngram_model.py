@@ -158,7 +158,7 @@ def score_texts(docs: DataFrame, trains: str, key: str = "doc_id", column: str =
     ``n_tokens`` counts words and the end, ``n_known`` those that the training
     texts have; ``base_score`` is the sum of log10 P(w), and ``score`` that of log10
     P(w | u). A null text is an empty one, which has an end. Rows with equal keys
-    are scored as parts of one text. Without training texts, all words are unknown.
+    give one row with the probability of all their texts. Without training texts, all words are unknown.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(column).cast("string").alias("text"), F.coalesce(F.col(trains), F.lit(False)).alias("trains"))
@@ -241,12 +241,12 @@ def score_texts(docs: DataFrame, trains: str, key: str = "doc_id", column: str =
         weight = trie.weights(place, count, contexts[pair]) - as_context
         of = np.cumsum(new) - 1
         size = len(keys)
-        sums = [np.bincount(text, minlength=size), np.bincount(text, (count > 0)[of], size).astype(np.int64), np.bincount(text, base[of], size), np.bincount(text, weight[of], size)]
-        return pa.Table.from_arrays([keys, *map(pa.array, sums)], ["key", "n_tokens", "n_known", "base_score", "score"])
+        sums = [np.bincount(text[tokens == END], minlength=size), np.bincount(text, minlength=size), np.bincount(text, (count > 0)[of], size).astype(np.int64), np.bincount(text, base[of], size), np.bincount(text, weight[of], size)]
+        return pa.Table.from_arrays([keys, *map(pa.array, sums)], ["key", "n_texts", "n_tokens", "n_known", "base_score", "score"])
 
     dealt = rows.mapInArrow(deal, f"shard int, words binary, first binary, contexts_high binary, contexts_low binary, texts binary, keys array<{kind}>, trains array<boolean>")
-    parts = dealt.groupBy("shard").applyInArrow(score, f"key {kind}, n_tokens long, n_known long, base_score double, score double")
-    texts = parts.groupBy("key").agg(*(F.sum(x).alias(x) for x in ("n_tokens", "n_known", "base_score", "score")))
+    parts = dealt.groupBy("shard").applyInArrow(score, f"key {kind}, n_texts long, n_tokens long, n_known long, base_score double, score double")
+    texts = parts.groupBy("key").agg(*(F.sum(x).alias(x) for x in ("n_texts", "n_tokens", "n_known", "base_score", "score")))
     # The first word of each text follows its start, which the training texts have as often as an end.
     return texts.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score",
-                        (F.col("score") - float(np.log10(ends + SMOOTHING))).alias("score"))
+                        (F.col("score") - F.col("n_texts") * float(np.log10(ends + SMOOTHING))).alias("score"))
