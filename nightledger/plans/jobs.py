@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from nightledger.operators import graph, intervals, merges, occupancy, quality, reports, spells, staging, stays
+from nightledger.operators import graph, insights, intervals, merges, occupancy, quality, reports, spells, staging, stays
 from nightledger.plans import build
 from nightledger.plans.relations import Relations
 from nightledger.session import ensure_utc
@@ -584,3 +584,22 @@ def create_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, column_type string, required boolean, rows_before long, rows_after long")
+
+
+# What stands behind the figures -----------------------------------------------
+
+def occupancy_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Property months whose occupancy departs sharply from the twelve months before."""
+    return insights.occupancy_anomalies(_r(spark, tables_dir).mart)
+
+
+def room_activation_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far rooms without a stay yet lower each monthly occupancy rate."""
+    r = _r(spark, tables_dir)
+    return insights.room_activation_impact(r.inventory, r.stays)
+
+
+def occupancy_by_tenant_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly occupied nights divided between the largest account and other tenants."""
+    r = _r(spark, tables_dir)
+    return insights.occupancy_by_tenant_segment(r.inventory, r.tenant_stays, insights.largest_account(r.tenant_stays))
