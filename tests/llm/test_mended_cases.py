@@ -5,7 +5,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from nightledger.llm import html_text, pseudonyms, quality_rules
+from nightledger.llm import html_text, pseudonyms, quality_model, quality_rules
 from tests.llm.test_text_operators import frame, prose
 
 STORY = "".join(f"<p>{prose(k, 40)}</p>" for k in range(5))
@@ -63,3 +63,11 @@ def test_long_domains_and_one_pseudonym_for_all_spellings_of_a_number(spark):
     numbers = [re.sub(r"\D", "", x)[-10:] for x in re.findall(r"[+\d][\d ()-]{9,}", out[2])]
     assert len(numbers) == 3 and len(set(numbers)) == 1 and numbers[0] != "9885552485"
     assert out[3].endswith(".com. Then wait") and "me@mail" not in out[3]
+
+
+def test_statistics_of_the_quality_model(spark):
+    words = prose(1, 400).split()
+    texts = ["one two one two", " ".join(dict.fromkeys(words)), None]
+    rows = {r["doc_id"]: r for r in quality_model.text_statistics(frame(spark, texts)).collect()}
+    assert [rows[k]["different_words"] for k in range(3)] == [0.5, 1, 0]
+    assert all(rows[2][name] == 0 for name in quality_model.STATISTICS)
