@@ -1,20 +1,22 @@
 """Work that must not grow with months or tenants: what the occupancy and component jobs move between tasks."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from nightledger.operators import graph, insights, intervals, occupancy
+from nightledger.plans import build
 
 ROOMS, YEARS = 60, 20
 MOST = ROOMS * YEARS * 12 // 3
 
 
-def shuffled_rows(plan) -> int:
-    own = plan.metrics().get("shuffleRecordsWritten")
+def shuffled_rows(plan, metric: str = "shuffleRecordsWritten") -> int:
+    own = plan.metrics().get(metric)
     children = plan.children()
-    return (own.get().value() if own.isDefined() else 0) + sum(shuffled_rows(children.apply(k)) for k in range(children.size()))
+    return (own.get().value() if own.isDefined() else 0) + sum(shuffled_rows(children.apply(k), metric) for k in range(children.size()))
 
 
 @pytest.fixture()
@@ -24,8 +26,14 @@ def fixed_plans(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def _changed_leases(rooms, stays):
+    """Months affected by leases that end a day earlier."""
+    shorter = rooms.withColumn("last_available_date", F.date_sub("last_available_date", 1))
+    return build._months_affected(*(SimpleNamespace(inventory=x, stays=stays.drop("tenancy_id", "tenant_id")) for x in (rooms, shorter)))
+
+
 @pytest.mark.parametrize("job", [
-    intervals.match_stays, occupancy.monthly_occupancy, occupancy.room_day_status_from_masks, occupancy.distinct_tenants_by_property_month,
+    _changed_leases, intervals.match_stays, occupancy.monthly_occupancy, occupancy.room_day_status_from_masks, occupancy.distinct_tenants_by_property_month,
     lambda rooms, stays: insights.occupancy_by_tenant_segment(rooms, stays, "a")])
 def test_rooms_are_shuffled_and_not_their_months(fixed_plans, job):
     first, last = dt.date(2001, 1, 1), dt.date(2000 + YEARS, 12, 31)
