@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from nightledger.operators import graph, insights, intervals, occupancy
+from nightledger.operators import graph, insights, intervals, merges, occupancy
 from nightledger.plans import build
+from nightledger.sources.tables import ENTITY_COLUMNS
 
 ROOMS, YEARS = 60, 20
 MOST = ROOMS * YEARS * 12 // 3
@@ -52,3 +53,12 @@ def test_tenants_of_one_property_are_no_nodes(spark, monkeypatch):
     edges = spark.range(500).selectExpr("cast(id as string) tenant_id", "'p' property_id").union(spark.createDataFrame([("0", "q"), ("x", "r")], "a string, b string"))
     rows = {tuple(r) for r in graph.connected_components(edges).collect()}
     assert rows == {("p", "p", 2), ("q", "p", 2), ("r", "r", 1)} and seen == [2]
+
+
+def test_merged_rows_move_once(fixed_plans):
+    columns, long = ENTITY_COLUMNS["tenancies"], 1000
+    stored = fixed_plans.range(200).select(*(F.col("id").cast("string").alias(c) if c == "_id" else F.repeat(F.lit(c[0]), long).alias(c) for c in columns))
+    batch = stored.limit(0).selectExpr("*", "cast(null as timestamp) file_time", "cast(null as string) file_name", "cast(null as long) line_no")
+    merged = merges.merge_entity(stored, batch, "tenancies")
+    assert sorted(merged.collect()) == sorted(stored.collect())
+    assert shuffled_rows(merged._jdf.queryExecution().executedPlan(), "dataSize") < 1.5 * 200 * long * (len(columns) - 1)
