@@ -62,3 +62,11 @@ def test_merged_rows_move_once(fixed_plans):
     merged = merges.merge_entity(stored, batch, "tenancies")
     assert sorted(merged.collect()) == sorted(stored.collect())
     assert shuffled_rows(merged._jdf.queryExecution().executedPlan(), "dataSize") < 1.5 * 200 * long * (len(columns) - 1)
+
+
+def test_days_of_rooms_from_one_file_are_made_by_several_tasks(spark):
+    rooms = spark.range(ROOMS).coalesce(1).selectExpr(
+        "'p' property_id", "'P' property_name", "'C' city", "date'2001-01-01' lease_start_date", "date'2001-01-10' last_available_date",
+        "cast(id as string) room_id", "cast(null as timestamp) room_deleted_at")
+    tasks = intervals.available_room_days(rooms).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 10 * ROOMS and max(r["count"] for r in tasks) < 5 * ROOMS
